@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopflow.operators import approx as AP
+from shopflow.operators import baskets as B
 from shopflow.operators import current as C
 from shopflow.operators import customers as CU
 from shopflow.operators import kpis as K
@@ -193,3 +195,31 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_scd2_history_view(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_scd2_history(read_table(spark, root, "dim_customer"))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_distinct_customers_monthly(sales(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_order_value_quantiles(sales(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_top_products(sales(spark, root))
+
+
+def sample_sales_by_store(spark: SparkSession, root: str) -> DataFrame:
+    return AP.sample_sales_by_store(sales(spark, root))
+
+
+def market_basket_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return B.market_basket_pairs(sales(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return B.frequent_itemsets(sales(spark, root))
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    return B.association_rules(B.frequent_itemsets(sales(spark, root)))

@@ -60,3 +60,31 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
 
 def read_curated(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
+
+
+def partition_values(spark: SparkSession, path: str, part_col: str) -> set[str]:
+    """Values of ``part_col`` that have a partition folder under ``path``."""
+    if not path_exists(spark, path):
+        return set()
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{part_col}="
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return {n[len(prefix):] for n in names if n.startswith(prefix)}
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, part_col: str,
+                       replaced: set[str]) -> None:
+    """Make the partitions ``replaced`` of the table at ``path`` hold exactly
+    the rows of ``df`` (which must only hold rows of those partitions).
+
+    Partitions with rows are written with dynamic overwrite; a replaced
+    partition for which ``df`` has no row is overwritten with an empty
+    Parquet file, so stale rows of an earlier write never survive."""
+    write_partitions(df, path, part_col)
+    present = {r[0] for r in df.select(part_col).distinct().collect()}
+    stale = (partition_values(spark, path, part_col) & set(replaced)) - {str(v) for v in present}
+    empty = spark.createDataFrame([], df.drop(part_col).schema)
+    for value in sorted(stale):
+        empty.write.mode("overwrite").parquet(f"{path}/{part_col}={value}")
