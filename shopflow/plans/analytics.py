@@ -15,6 +15,7 @@ from shopflow.operators import baskets as B
 from shopflow.operators import current as C
 from shopflow.operators import customers as CU
 from shopflow.operators import kpis as K
+from shopflow.operators import models as MD
 from shopflow.operators import products as P
 from shopflow.operators import profiling as PR
 from shopflow.operators import quality as Q
@@ -223,3 +224,16 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return B.association_rules(B.frequent_itemsets(sales(spark, root)))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return MD.customer_segments_kmeans(sales(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MD.demand_forecast(sales(spark, root), categories(spark, root))
+
+
+def return_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    return MD.return_risk_model(sales(spark, root), returns(spark, root),
+                                read_table(spark, root, "dim_product"), read_table(spark, root, "dim_store"))

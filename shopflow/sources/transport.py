@@ -103,11 +103,13 @@ def fetch_sources(manifest: DataFrame, transport=None, timeout: float = 30.0, th
     (the body of a 2xx answer), ``failure_kind`` / ``failure_detail`` of a
     request that got no answer, and ``elapsed_ms``.
 
-    All manifest columns are handed to the transport as request context.
+    All manifest columns are handed to the transport as request context;
+    manifest columns named like a result column are replaced by the result.
     """
     transport = transport or HttpTransport()
-    columns = manifest.columns
+    result_names = {f.name for f in RESULT_FIELDS}
+    columns = [c for c in manifest.columns if c not in result_names]
     src = manifest.repartition(partitions) if partitions else manifest
-    schema = StructType([f for f in manifest.schema.fields] + RESULT_FIELDS)
+    schema = StructType([f for f in manifest.schema.fields if f.name not in result_names] + RESULT_FIELDS)
     out = src.mapInPandas(_fetch_partition(transport, timeout, threads, columns), schema)
     return out.withColumn("file_name", file_name("url"))
