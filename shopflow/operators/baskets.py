@@ -17,11 +17,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import cut_lineage
+
 
 def baskets(sales: DataFrame) -> DataFrame:
-    """``order_id`` and its sorted array of distinct products."""
-    return (sales.select("order_id", "product_id").distinct()
-            .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+    """``order_id`` and its sorted array of distinct products, checkpointed:
+    mining passes over the baskets several times."""
+    b = (sales.select("order_id", "product_id").distinct()
+         .groupBy("order_id").agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+    return cut_lineage(b)
 
 
 def mine_itemsets(basket_df: DataFrame, min_count: int, partitions: int | None = None) -> DataFrame:

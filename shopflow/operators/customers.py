@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import channel_key, month_start, norm_text, safe_ratio
 from shopflow.functions.ranking import count_above, count_below
 from shopflow.operators import measures as M
+from shopflow.session import cut_lineage
 
 
 def customer_insights(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -47,8 +48,9 @@ def rfm_features(sales: DataFrame) -> DataFrame:
 def rfm_scores(sales: DataFrame) -> DataFrame:
     """Quintile-style scores 1..5: a customer's score is 1 + floor(5 * a / n)
     where a counts customers with a worse value (longer recency, fewer
-    orders, less revenue); ties share a score."""
-    feats = rfm_features(sales)
+    orders, less revenue); ties share a score.  The per-customer features
+    are checkpointed once, since the three exact ranks each pass over them."""
+    feats = cut_lineage(rfm_features(sales))
     n = feats.agg(F.count(F.lit(1))).scalar()
     scored = count_above(feats, "recency_days", "_a_r")
     scored = count_below(scored, "frequency", "_a_f")

@@ -27,8 +27,13 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
     return FE.attempts(read_table(spark, root, "fetch_results"))
 
 
-def write_by_run(df: DataFrame, path: str) -> None:
-    """Overwrite the ``run_id`` partitions present in ``df``, keep the rest."""
+def write_by_run(df: DataFrame, path: str, cluster: bool = False) -> None:
+    """Overwrite the ``run_id`` partitions present in ``df``, keep the rest.
+
+    ``cluster`` first gathers each run's rows into one task (one file per
+    run), for outputs whose runs are small, such as logs and markers."""
+    if cluster:
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "run_id")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
@@ -61,8 +66,8 @@ def route_fetch_results(spark: SparkSession, root: str) -> DataFrame:
     """Write successes and failures as two outputs; return both, read back."""
     out = dataset_dir(spark, root, "fetch")
     ok, failed = FE.split_routes(_attempts(spark, root))
-    write_by_run(ok, f"{out}/routes/ok")
-    write_by_run(failed, f"{out}/routes/failed")
+    write_by_run(ok, f"{out}/routes/ok", cluster=True)
+    write_by_run(failed, f"{out}/routes/failed", cluster=True)
     cols = ["run_id", "source_order", "url", "status_code", "route", "body"]
     return read_by_run(spark, f"{out}/routes/ok", cols).unionByName(
         read_by_run(spark, f"{out}/routes/failed", cols))
@@ -72,7 +77,7 @@ def snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
     """Store every run's attempts under its ``run_id`` partition."""
     out = f"{dataset_dir(spark, root, 'fetch')}/snapshots"
     rows = FE.snapshot_rows(_attempts(spark, root))
-    write_by_run(rows, out)
+    write_by_run(rows, out, cluster=True)
     return read_by_run(spark, out, rows.columns)
 
 
@@ -90,7 +95,7 @@ def extraction_log(spark: SparkSession, root: str) -> DataFrame:
     """Write the run log partitioned by ``run_id`` and return it."""
     out = dataset_dir(spark, root, "fetch")
     log = FE.extraction_log(FE.landing_status(_attempts(spark, root)), f"{out}/landing")
-    write_by_run(log, f"{out}/log")
+    write_by_run(log, f"{out}/log", cluster=True)
     return read_by_run(spark, f"{out}/log", log.columns)
 
 
@@ -107,9 +112,9 @@ def fetch_run(spark: SparkSession, root: str) -> DataFrame:
     status = FE.landing_status(att)
     land_bodies(status.where(F.col("status") == "landed"), f"{out}/landing") \
         .write.format("noop").mode("overwrite").save()
-    write_by_run(FE.extraction_log(status, f"{out}/landing"), f"{out}/log")
+    write_by_run(FE.extraction_log(status, f"{out}/landing"), f"{out}/log", cluster=True)
     summary = FE.fetch_summary(att)
-    write_by_run(summary, f"{out}/completed")
+    write_by_run(summary, f"{out}/completed", cluster=True)
     return (status.join(summary, "run_id")
             .select("run_id", "source_order", "url", "file_name", "status", "n_bytes", "sha256",
                     "successful", "failed"))
