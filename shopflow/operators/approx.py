@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import month_start
+from shopflow.session import cut_lineage
 
 
 def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -42,8 +43,8 @@ def approx_order_value_quantiles(sales: DataFrame, accuracy: int = 10000) -> Dat
 def approx_top_products(sales: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Products on at least ``min_share`` of all current lines, with their
     line counts."""
-    total = sales.agg(F.count(F.lit(1))).scalar()
-    counts = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
+    counts = cut_lineage(sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")))
+    total = counts.agg(F.sum("est_lines")).scalar()
     return counts.where(F.col("est_lines") >= total * F.lit(min_share))
 
 

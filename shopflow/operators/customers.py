@@ -34,13 +34,17 @@ def customer_insights(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def rfm_features(sales: DataFrame) -> DataFrame:
     """recency_days (to the latest sale day overall), frequency (orders) and
-    monetary (revenue) per buying customer."""
-    ref_date = sales.agg(F.max(F.to_date("sale_ts"))).scalar()
-    return (sales.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.max(F.to_date("sale_ts")).alias("_last"),
-                 F.countDistinct("order_id").alias("frequency"),
-                 M.revenue().alias("monetary"))
+    monetary (revenue) per buying customer.
+
+    Guests are aggregated as one extra group so that the latest sale day
+    overall comes from the same (checkpointed) aggregate as the features."""
+    per_customer = cut_lineage(
+        sales.groupBy("customer_id")
+        .agg(F.max(F.to_date("sale_ts")).alias("_last"),
+             F.countDistinct("order_id").alias("frequency"),
+             M.revenue().alias("monetary")))
+    ref_date = per_customer.agg(F.max("_last")).scalar()
+    return (per_customer.where(F.col("customer_id").isNotNull())
             .select("customer_id", F.datediff(ref_date, F.col("_last")).cast("int").alias("recency_days"),
                     "frequency", "monetary"))
 
@@ -49,8 +53,8 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     """Quintile-style scores 1..5: a customer's score is 1 + floor(5 * a / n)
     where a counts customers with a worse value (longer recency, fewer
     orders, less revenue); ties share a score.  The per-customer features
-    are checkpointed once, since the three exact ranks each pass over them."""
-    feats = cut_lineage(rfm_features(sales))
+    come from a checkpoint, since the three exact ranks each pass over them."""
+    feats = rfm_features(sales)
     n = feats.agg(F.count(F.lit(1))).scalar()
     scored = count_above(feats, "recency_days", "_a_r")
     scored = count_below(scored, "frequency", "_a_f")
@@ -65,22 +69,26 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
             .withColumn("rfm", F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")))
 
 
-def _first_months(sales: DataFrame) -> DataFrame:
-    return (sales.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id").agg(month_start(F.min("sale_ts")).alias("cohort")))
+def customer_months(sales: DataFrame) -> DataFrame:
+    """Distinct (customer, month) with the month's orders, guests (NULL
+    customer) included as one group, checkpointed: the cohort, activity and
+    axis of the customer-month reports all come from this one aggregate."""
+    return cut_lineage(sales.select("customer_id", month_start("sale_ts").alias("period"), "order_id")
+                       .groupBy("customer_id", "period").agg(F.countDistinct("order_id").alias("orders")))
 
 
-def _active_months(sales: DataFrame) -> DataFrame:
-    return (sales.where(F.col("customer_id").isNotNull())
-            .select("customer_id", month_start("sale_ts").alias("period")).distinct())
+def _first_months(months: DataFrame) -> DataFrame:
+    return (months.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id").agg(F.min("period").alias("cohort")))
 
 
 def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     """Share of each first-purchase month's customers buying again in each
     later month, up to the month of the latest sale."""
-    last_month = sales.agg(month_start(F.max("sale_ts"))).scalar()
-    first = _first_months(sales)
-    active = (_active_months(sales).join(first, "customer_id")
+    months = customer_months(sales)
+    last_month = months.agg(F.max("period")).scalar()
+    first = _first_months(months)
+    active = (months.where(F.col("customer_id").isNotNull()).join(first, "customer_id")
               .select("cohort", F.months_between("period", "cohort").cast("int").alias("month_offset"),
                       "customer_id")
               .groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("active_customers")))
@@ -96,15 +104,15 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
 def new_vs_returning_customers(sales: DataFrame) -> DataFrame:
     """Per month: customers buying for the first time, customers who bought
     in an earlier month, and orders of guests."""
-    first = _first_months(sales)
-    buyers = (_active_months(sales).join(first, "customer_id")
+    months = customer_months(sales)
+    first = _first_months(months)
+    buyers = (months.where(F.col("customer_id").isNotNull()).join(first, "customer_id")
               .groupBy("period")
               .agg(F.count_if(F.col("cohort") == F.col("period")).alias("new_customers"),
                    F.count_if(F.col("cohort") < F.col("period")).alias("returning_customers")))
-    guests = (sales.where(F.col("customer_id").isNull())
-              .select(month_start("sale_ts").alias("period"), "order_id")
-              .groupBy("period").agg(F.countDistinct("order_id").alias("guest_orders")))
-    axis = (sales.agg(month_start(F.min("sale_ts")).alias("lo"), month_start(F.max("sale_ts")).alias("hi"))
+    guests = (months.where(F.col("customer_id").isNull())
+              .select("period", F.col("orders").alias("guest_orders")))
+    axis = (months.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period")))
     zero = F.lit(0).cast("bigint")
     return (axis.join(buyers, "period", "left").join(guests, "period", "left")

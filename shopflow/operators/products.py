@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.columns import category_key, money, safe_ratio
 from shopflow.functions.ranking import ordered_prefix
 from shopflow.operators import measures as M
+from shopflow.session import cut_lineage
 
 
 def product_insights(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def product_insights(sales: DataFrame, products: DataFrame) -> DataFrame:
 def product_abc_class(sales: DataFrame) -> DataFrame:
     """A/B/C class by the share of revenue of all better-ranked products
     (A below 80 %, B below 95 %, else C)."""
-    agg = sales.groupBy("product_id").agg(M.revenue())
+    agg = cut_lineage(sales.groupBy("product_id").agg(M.revenue()))
     total = agg.agg(F.sum("revenue")).scalar()
     ranked = ordered_prefix(agg, -F.col("revenue"), tiebreak=[F.col("product_id")],
                             sums={"_prior": F.col("revenue")}, rank_col="revenue_rank")

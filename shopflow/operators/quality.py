@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import cut_lineage
+
 
 def duplicate_profile(name: str, df: DataFrame, key: list[str]) -> DataFrame:
     """Stored rows, distinct rows, repeats, distinct keys and keys with more
@@ -57,15 +59,37 @@ def reference_check(fact_name: str, fact: DataFrame, key: list[str], target: Dat
         F.count_if(dangling).alias("unmatched_keys"))
 
 
+def single_key_checks(fact_name: str, fact: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``reference_check`` for several single-column keys of one fact with
+    one scan: grouping sets count the fact's rows per value of every key at
+    once, and the (checkpointed) counts then meet each target's keys."""
+    keys = list(targets)
+    counts = cut_lineage(
+        fact.groupingSets([[k] for k in keys], *keys)
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.grouping(k).alias(f"_g_{k}") for k in keys]))
+    checks = []
+    for k in keys:
+        per_value = counts.where(F.col(f"_g_{k}") == 0).select(k, "_n")
+        known = targets[k].select(k).distinct().withColumn("_known", F.lit(True))
+        j = per_value.join(known, k, "left")
+        dangling = F.col(k).isNotNull() & F.col("_known").isNull()
+        checks.append(j.agg(
+            F.lit(fact_name).alias("fact_table"), F.lit(k).alias("key_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col(k).isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+            F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).cast("bigint").alias("unmatched_rows"),
+            F.count_if(dangling).alias("unmatched_keys")))
+    return reduce(DataFrame.unionByName, checks)
+
+
 def referential_integrity_check(fact_sales: DataFrame, fact_returns: DataFrame,
                                 dims: dict[str, DataFrame]) -> DataFrame:
     """Reference checks of both facts against the four dimensions, and of
     returns against sale lines.  ``dims`` maps dimension key to its table."""
     sales, rets = fact_sales.distinct(), fact_returns.distinct()
-    checks = []
-    for name, fact in (("fact_sales", sales), ("fact_returns", rets)):
-        for key in ("customer_id", "product_id", "store_id", "date_key"):
-            checks.append(reference_check(name, fact, [key], dims[key]))
+    keys = ("customer_id", "product_id", "store_id", "date_key")
+    checks = [single_key_checks(name, fact, {k: dims[k] for k in keys})
+              for name, fact in (("fact_sales", sales), ("fact_returns", rets))]
     checks.append(reference_check("fact_returns", rets, ["order_id", "line_no"], fact_sales))
     return reduce(DataFrame.unionByName, checks)
 

@@ -3,8 +3,10 @@ growth per store, and gaps in the sales calendar.
 
 Gap filling generates the period axis from the aggregated bounds with
 ``sequence`` + ``explode``; the bounds enter per-store axes as scalar
-subqueries, so no cross join is planned.  Windows run over the aggregated
-periods only (one row per period, or per store and period).
+subqueries, so no cross join is planned.  The period aggregate is
+checkpointed before it is used for both the bounds and the values, so the
+sale lines are deduplicated and aggregated once per job.  Windows run over
+the aggregated periods only (one row per period, or per store and period).
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.columns import money, month_start, safe_ratio, week_start
 from shopflow.operators import measures as M
+from shopflow.session import cut_lineage
 
 
 def _with_trend_columns(df: DataFrame, keys: list[str], period: str, window: int) -> DataFrame:
@@ -35,8 +38,8 @@ def _zero_fill(df: DataFrame) -> DataFrame:
 def sales_trend(sales: DataFrame, window: int = 3) -> DataFrame:
     """Monthly orders, units, revenue, growth, running total and moving
     average, every month between the first and last sale included."""
-    monthly = (sales.select(month_start("sale_ts").alias("period"), "order_id", "quantity", "net_amount")
-               .groupBy("period").agg(M.n_orders(), M.units(), M.revenue()))
+    monthly = cut_lineage(sales.select(month_start("sale_ts").alias("period"), "order_id", "quantity", "net_amount")
+                          .groupBy("period").agg(M.n_orders(), M.units(), M.revenue()))
     axis = (monthly.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period")))
     filled = _zero_fill(axis.join(monthly, "period", "left"))
@@ -46,9 +49,9 @@ def sales_trend(sales: DataFrame, window: int = 3) -> DataFrame:
 
 def sales_trend_weekly_store(sales: DataFrame, window: int = 4) -> DataFrame:
     """Weekly (Monday) revenue per store over the common week axis."""
-    weekly = (sales.select("store_id", week_start("sale_ts").alias("week_start"),
-                           "order_id", "quantity", "net_amount")
-              .groupBy("store_id", "week_start").agg(M.n_orders(), M.units(), M.revenue()))
+    weekly = cut_lineage(sales.select("store_id", week_start("sale_ts").alias("week_start"),
+                                      "order_id", "quantity", "net_amount")
+                         .groupBy("store_id", "week_start").agg(M.n_orders(), M.units(), M.revenue()))
     lo = weekly.agg(F.min("week_start")).scalar()
     hi = weekly.agg(F.max("week_start")).scalar()
     axis = (weekly.select("store_id").distinct()
@@ -65,8 +68,8 @@ def yoy_growth_store(sales: DataFrame) -> DataFrame:
     The previous year is 0 when the store sold nothing then and NULL when
     that month precedes the first month of sales overall.
     """
-    monthly = (sales.select("store_id", month_start("sale_ts").alias("period"), "net_amount")
-               .groupBy("store_id", "period").agg(M.revenue()))
+    monthly = cut_lineage(sales.select("store_id", month_start("sale_ts").alias("period"), "net_amount")
+                          .groupBy("store_id", "period").agg(M.revenue()))
     first_month = monthly.agg(F.min("period")).scalar()
     prev = monthly.select("store_id", F.add_months("period", 12).alias("period"),
                           F.col("revenue").alias("prev_revenue"))
@@ -81,7 +84,8 @@ def yoy_growth_store(sales: DataFrame) -> DataFrame:
 
 def calendar_gap_check(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Days between the first and last sale without sales or calendar row."""
-    days = sales.select(F.to_date("sale_ts").alias("day")).distinct().withColumn("has_sales", F.lit(True))
+    days = cut_lineage(sales.select(F.to_date("sale_ts").alias("day")).distinct()
+                       .withColumn("has_sales", F.lit(True)))
     axis = (days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
             .select(F.explode(F.sequence("lo", "hi")).alias("day")))
     cal = dim_date.select(F.col("full_date").alias("day")).distinct().withColumn("in_calendar", F.lit(True))

@@ -16,17 +16,19 @@ from shopflow.operators import reporting as RP
 from shopflow.operators import returns as R
 from shopflow.operators import trends as T
 from shopflow.plans.analytics import categories, returns, sales
-from shopflow.session import dataset_dir
+from shopflow.session import cut_lineage, dataset_dir
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
-    s = sales(spark, root)
+    """The four charts read the current lines four times, so the lines are
+    deduplicated once and checkpointed."""
+    s = cut_lineage(sales(spark, root))
     return RP.chart_series(T.sales_trend(s), s,
                            R.returns_analysis(s, returns(spark, root), categories(spark, root)))
 
 
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
-    return RP.daily_report(K.daily_kpis(sales(spark, root), returns(spark, root)))
+    return RP.daily_report(cut_lineage(K.daily_kpis(sales(spark, root), returns(spark, root))))
 
 
 def report_summaries(spark: SparkSession, root: str) -> DataFrame:
