@@ -16,8 +16,12 @@ from shopflow.operators import measures as M
 
 
 def _kpis(sales: DataFrame, returns: DataFrame, keys: list[str]) -> DataFrame:
-    s = (sales.withColumn("day", F.to_date("sale_ts"))
-         .groupBy(*keys, "day").agg(*M.sales_aggs(with_customers=True)))
+    # Lines are first summed per order (and customer), so the two distinct
+    # counts expand order rows rather than sale lines.
+    per_order = (sales.withColumn("day", F.to_date("sale_ts"))
+                 .groupBy(*keys, "day", "order_id", "customer_id")
+                 .agg(F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net_amount")))
+    s = per_order.groupBy(*keys, "day").agg(*M.sales_aggs(with_customers=True))
     r = (returns.withColumn("day", F.to_date("return_ts"))
          .groupBy(*keys, "day").agg(*M.return_aggs()))
     joined = s.join(r, [*keys, "day"], "full_outer")

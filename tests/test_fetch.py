@@ -143,3 +143,18 @@ def test_fetcher_returns_one_result_per_url(spark):
     assert res[2].status_code == 404 and res[2].content is None
     assert res[3].failure_kind == "other" and res[3].status_code is None
     assert res[4].file_name == "b.csv?x=1" and res[5].file_name == ""
+
+
+def test_landing_folder_reads_back_for_migration(spark, scratch_dir):
+    from shopflow.sources.migrate import landed_files_from_folder
+
+    rows = [("2024-01-02_15-04-05", "dim_store.csv", b"store_id\n1\n"),
+            ("2024-01-02_15-04-05", "fact_sales.csv", b"a+b c\n"),
+            ("2024-01-03_08-00-00", "fact_sales.csv", b"")]
+    landed = spark.createDataFrame(rows, "run_id string, file_name string, body binary")
+    root = os.path.join(scratch_dir, "landing")
+    land_bodies(landed, root).collect()
+    back = {(r.run_id, r.table_name): r for r in landed_files_from_folder(spark, root).collect()}
+    # Spark's file scan skips zero-byte files, so the empty landed body is not read back.
+    assert set(back) == {("2024-01-02_15-04-05", "dim_store"), ("2024-01-02_15-04-05", "fact_sales")}
+    assert bytes(back[("2024-01-02_15-04-05", "fact_sales")].body) == b"a+b c\n"
