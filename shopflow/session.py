@@ -43,6 +43,7 @@ def build_session(master: str = "local[*]", app_name: str = "shopflow",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -56,26 +57,45 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (Arrow UDFs, ``mapInPandas``) need
     it.  A cluster deployment normally passes the package with
-    ``--py-files``; this ships the driver's copy once per session otherwise.
+    ``--py-files``; otherwise the driver's copy is zipped into the shared
+    output root (named by its content digest, so every session reuses one
+    archive) and handed to ``addPyFile``, once per session.
     """
     sc = spark.sparkContext
     if getattr(sc, "_shopflow_shipped", False):
         return
-    import tempfile
+    import io
     import zipfile
 
     import shopflow
 
     pkg_dir = os.path.dirname(os.path.abspath(shopflow.__file__))
     base = os.path.dirname(pkg_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="shopflow-pyfiles-"), "shopflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for dirpath, _, files in os.walk(pkg_dir):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for dirpath, dirnames, files in sorted(os.walk(pkg_dir)):
+            dirnames.sort()
+            for f in sorted(files):
                 if f.endswith((".py", ".sql")):
                     full = os.path.join(dirpath, f)
-                    zf.write(full, os.path.relpath(full, base))
-    sc.addPyFile(archive)
+                    info = zipfile.ZipInfo(os.path.relpath(full, base), date_time=(2020, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        zf.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = f"{output_root(spark)}/shopflow/_pyfiles/shopflow-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    from pyarrow import fs as pafs
+
+    if "://" in target:
+        filesystem, path = pafs.FileSystem.from_uri(target)
+    else:
+        filesystem, path = pafs.LocalFileSystem(), target
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        tmp = f"{path}.{os.getpid()}.tmp"
+        with filesystem.open_output_stream(tmp) as out:
+            out.write(data)
+        filesystem.move(tmp, path)
+    sc.addPyFile(target)
     sc._shopflow_shipped = True
 
 
@@ -96,7 +116,8 @@ def dataset_dir(spark: SparkSession, input_root: str, job: str) -> str:
     one set of exports is not a valid base for another), so the folder is
     keyed by a short digest of the input location.
     """
-    tag = hashlib.sha1(os.path.abspath(input_root).encode()).hexdigest()[:12]
+    where = input_root if "://" in input_root else os.path.abspath(input_root)
+    tag = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/shopflow/{tag}/{job}"
 
 
