@@ -17,14 +17,17 @@ from shopflow.operators import measures as M
 from shopflow.session import cut_lineage
 
 
-def customer_insights(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_insights(sales: DataFrame, customers: DataFrame, top_n: int | None = None) -> DataFrame:
     """Orders, units, revenue, average order value, first and last sale per
     buying customer, with name and segment of the current customer row
-    (NULL for ids missing from the dimension)."""
+    (NULL for ids missing from the dimension).  With ``top_n``, only the
+    ``top_n`` customers by revenue (ties by id), planned as a top-k."""
     agg = (sales.where(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
            .agg(M.n_orders(), M.units(), M.revenue(),
                 F.min("sale_ts").alias("first_sale"), F.max("sale_ts").alias("last_sale")))
+    if top_n is not None:
+        agg = agg.orderBy(F.col("revenue").desc(), F.col("customer_id")).limit(top_n)
     attrs = customers.select("customer_id", "customer_name", "segment")
     return (agg.join(attrs, "customer_id", "left")
             .withColumn("avg_order_value", safe_ratio("revenue", "n_orders"))

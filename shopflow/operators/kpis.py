@@ -31,18 +31,19 @@ def _kpis(sales: DataFrame, returns: DataFrame, keys: list[str]) -> DataFrame:
                       "return_rate")
 
 
-def daily_kpis(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """One row per day with a sale line or a return.
+def daily_kpis(sales: DataFrame, returns: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per group (``by`` columns present on both feeds, e.g.
+    ``store_id``) and day with a sale line or a return.
 
     Sales count on the date of ``sale_ts``, returns on the date of
     ``return_ts``.
     """
-    return _kpis(sales, returns, [])
+    return _kpis(sales, returns, list(by))
 
 
 def store_daily_kpis(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """``daily_kpis`` per store; a return counts for the store it came back to."""
-    return _kpis(sales, returns, ["store_id"])
+    return daily_kpis(sales, returns, ("store_id",))
 
 
 def sales_rollup_region(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -17,18 +17,20 @@ from shopflow.operators import measures as M
 from shopflow.session import cut_lineage
 
 
-def product_insights(sales: DataFrame, products: DataFrame) -> DataFrame:
+def product_insights(sales: DataFrame, products: DataFrame, top_n: int | None = None) -> DataFrame:
     """Units, revenue, share of category revenue and rank in category for
-    every product sold; unknown products form the NULL category."""
+    every product sold; unknown products form the NULL category.  With
+    ``top_n``, only products ranked ``top_n`` or better in their category."""
     agg = sales.groupBy("product_id").agg(M.units(), M.revenue())
     attrs = products.select("product_id", "product_name", category_key("category").alias("category"))
     cat = Window.partitionBy("category")
     rank = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("product_id"))
-    return (agg.join(attrs, "product_id", "left")
-            .withColumn("category_share", safe_ratio(F.col("revenue"), F.sum("revenue").over(cat)))
-            .withColumn("category_rank", F.row_number().over(rank).cast("int"))
-            .select("product_id", "product_name", "category", "units", "revenue",
-                    "category_share", "category_rank"))
+    out = (agg.join(attrs, "product_id", "left")
+           .withColumn("category_share", safe_ratio(F.col("revenue"), F.sum("revenue").over(cat)))
+           .withColumn("category_rank", F.row_number().over(rank).cast("int"))
+           .select("product_id", "product_name", "category", "units", "revenue",
+                   "category_share", "category_rank"))
+    return out if top_n is None else out.where(F.col("category_rank") <= top_n)
 
 
 def product_abc_class(sales: DataFrame) -> DataFrame:

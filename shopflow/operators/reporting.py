@@ -54,14 +54,18 @@ def _date_col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("date")
 
 
-def fill_calendar(kpis: DataFrame, start=None, end=None) -> DataFrame:
+def fill_calendar(kpis: DataFrame, start=None, end=None, by: tuple[str, ...] = ()) -> DataFrame:
     """Daily KPIs on every calendar day between the first and last day (or
-    the given bounds); days without activity get zero counts and sums and
-    NULL ratios."""
+    the given bounds), for every group of ``by``; days without activity get
+    zero counts and sums and NULL ratios."""
+    by = list(by)
     lo = _date_col(start) if start is not None else kpis.agg(F.min("day")).scalar()
     hi = _date_col(end) if end is not None else kpis.agg(F.max("day")).scalar()
-    axis = kpis.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
-    filled = axis.join(kpis, "day", "left")
+    if by:
+        axis = kpis.select(*by).distinct().select(*by, F.explode(F.sequence(lo, hi)).alias("day"))
+    else:
+        axis = kpis.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
+    filled = axis.join(kpis, [*by, "day"], "left")
     for c in KPI_COUNTS:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
     for c in KPI_MONEY:
@@ -69,28 +73,31 @@ def fill_calendar(kpis: DataFrame, start=None, end=None) -> DataFrame:
     return filled
 
 
-def daily_report(kpis: DataFrame, start=None, end=None) -> DataFrame:
-    """Each KPI of each calendar day beside the previous day's value, with
-    day-over-day growth (NULL without a previous value or when it is 0)."""
-    filled = fill_calendar(kpis, start, end)
-    stacked = filled.select("day", F.inline(F.array(*[
+def daily_report(kpis: DataFrame, start=None, end=None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Each KPI of each calendar day (per group of ``by``) beside the
+    previous day's value, with day-over-day growth (NULL without a previous
+    value or when it is 0)."""
+    by = list(by)
+    filled = fill_calendar(kpis, start, end, by)
+    stacked = filled.select(*by, "day", F.inline(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in KPI_METRICS])))
-    w = Window.partitionBy("metric").orderBy("day")
+    w = Window.partitionBy(*by, "metric").orderBy("day")
     prev = F.lag("value").over(w)
     prev_day = F.lag("day").over(w)
     prev = F.when(prev_day == F.date_sub("day", 1), prev)
     return (stacked.withColumn("previous_value", prev)
             .withColumn("growth", F.when(F.col("previous_value") != 0,
                                          (F.col("value") - F.col("previous_value")) / F.col("previous_value")))
-            .select("day", "metric", "value", "previous_value", "growth"))
+            .select(*by, "day", "metric", "value", "previous_value", "growth"))
 
 
 def _money_text(c) -> F.Column:
     return F.coalesce(F.round(F.col(c).cast("decimal(38,4)"), 2).cast("string"), F.lit("n/a"))
 
 
-def report_summaries(kpis: DataFrame) -> DataFrame:
-    """Subject and plain-text body of the daily sales email for every day.
+def report_summaries(kpis: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Subject and plain-text body of the daily sales email for every day
+    (and group of ``by``, such as each store, named in the subject).
 
     Money is rounded half up to cents and the return rate to a tenth of a
     percent; both are rounded from exact decimals, not from doubles."""
@@ -114,5 +121,7 @@ def report_summaries(kpis: DataFrame) -> DataFrame:
         F.concat(F.lit("Refunds: "), _money_text("refunds")),
         F.concat(F.lit("Net revenue: "), _money_text("net_revenue")),
         F.concat(F.lit("Return rate: "), rate))
-    return kpis.select("day", F.concat(F.lit("Daily sales report "), F.date_format("day", "yyyy-MM-dd")).alias("subject"),
-                       body.alias("body"))
+    subject = F.concat(F.lit("Daily sales report "), F.date_format("day", "yyyy-MM-dd"))
+    for c in by:
+        subject = F.concat(subject, F.lit(f" {c} "), F.coalesce(F.col(c).cast("string"), F.lit("n/a")))
+    return kpis.select(*by, "day", subject.alias("subject"), body.alias("body"))

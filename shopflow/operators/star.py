@@ -13,15 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def star_enrich(sales: DataFrame, customers: DataFrame, products: DataFrame,
+def enrich_fact(fact: DataFrame, customers: DataFrame, products: DataFrame,
                 stores: DataFrame, dim_date: DataFrame) -> DataFrame:
-    lines = sales.select("order_id", "line_no", "customer_id", "product_id", "store_id",
-                         F.to_date("sale_ts").alias("sale_date"), "date_key", "quantity", "net_amount")
-    return (lines
+    """Every row of a fact (sales or returns) with all its columns and the
+    customer, product, store and calendar attributes of its keys; NULL
+    where a key is NULL or unknown.  ``customers`` must hold one row per
+    customer (the current version)."""
+    return (fact
             .join(customers.select("customer_id", "customer_name", "segment"), "customer_id", "left")
             .join(products.select("product_id", "product_name", "category"), "product_id", "left")
             .join(stores.select("store_id", "store_name", "region"), "store_id", "left")
-            .join(dim_date.select("date_key", "year", "month"), "date_key", "left")
+            .join(dim_date.select("date_key", "year", "month"), "date_key", "left"))
+
+
+def star_enrich(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                stores: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Current sale lines with their star attributes, in report columns."""
+    lines = sales.select("order_id", "line_no", "customer_id", "product_id", "store_id",
+                         F.to_date("sale_ts").alias("sale_date"), "date_key", "quantity", "net_amount")
+    return (enrich_fact(lines, customers, products, stores, dim_date)
             .select("order_id", "line_no", "customer_id", "product_id", "store_id", "sale_date",
                     "quantity", "net_amount", "customer_name", "segment", "product_name", "category",
                     "store_name", "region", "year", "month"))

@@ -35,31 +35,57 @@ def _zero_fill(df: DataFrame) -> DataFrame:
             .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(38,4)"))))
 
 
+GRAINS = ("day", "week", "month", "quarter", "year")
+_STEP = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH",
+         "quarter": "INTERVAL 3 MONTHS", "year": "INTERVAL 1 YEAR"}
+
+
+def period_start(ts, grain: str):
+    """First day of the ``grain`` period (weeks start on Monday)."""
+    if grain == "day":
+        return F.to_date(ts)
+    if grain == "week":
+        return week_start(ts)
+    if grain == "month":
+        return month_start(ts)
+    if grain == "quarter":
+        return F.to_date(F.date_trunc("quarter", ts))
+    if grain == "year":
+        return F.trunc(F.to_date(ts), "year")
+    raise ValueError(f"grain must be one of {GRAINS}")
+
+
+def period_trend(sales: DataFrame, grain: str = "month", by: tuple[str, ...] = (), window: int = 3) -> DataFrame:
+    """Orders, units and revenue per group and period, with growth against
+    the previous period, running total and a ``window``-period moving
+    average.  Every period from the first to the last sale overall is
+    present for every group, periods without sales with zeros."""
+    by = list(by)
+    agg = cut_lineage(sales.select(*by, period_start(F.col("sale_ts"), grain).alias("period"),
+                                   "order_id", "quantity", "net_amount")
+                      .groupBy(*by, "period").agg(M.n_orders(), M.units(), M.revenue()))
+    step = F.expr(_STEP[grain])
+    if by:
+        lo, hi = agg.agg(F.min("period")).scalar(), agg.agg(F.max("period")).scalar()
+        axis = agg.select(*by).distinct().select(*by, F.explode(F.sequence(lo, hi, step)).alias("period"))
+    else:
+        axis = (agg.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+                .select(F.explode(F.sequence("lo", "hi", step)).alias("period")))
+    filled = _zero_fill(axis.join(agg, [*by, "period"], "left"))
+    return _with_trend_columns(filled, by, "period", window).select(
+        *by, "period", "n_orders", "units", "revenue", "growth", "running_revenue", "moving_avg_revenue")
+
+
 def sales_trend(sales: DataFrame, window: int = 3) -> DataFrame:
-    """Monthly orders, units, revenue, growth, running total and moving
-    average, every month between the first and last sale included."""
-    monthly = cut_lineage(sales.select(month_start("sale_ts").alias("period"), "order_id", "quantity", "net_amount")
-                          .groupBy("period").agg(M.n_orders(), M.units(), M.revenue()))
-    axis = (monthly.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-            .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("period")))
-    filled = _zero_fill(axis.join(monthly, "period", "left"))
-    return _with_trend_columns(filled, [], "period", window).select(
-        "period", "n_orders", "units", "revenue", "growth", "running_revenue", "moving_avg_revenue")
+    """Monthly orders, units and revenue with growth, running total and
+    three-month moving average, every month between the first and last
+    sale included."""
+    return period_trend(sales, "month", (), window)
 
 
 def sales_trend_weekly_store(sales: DataFrame, window: int = 4) -> DataFrame:
     """Weekly (Monday) revenue per store over the common week axis."""
-    weekly = cut_lineage(sales.select("store_id", week_start("sale_ts").alias("week_start"),
-                                      "order_id", "quantity", "net_amount")
-                         .groupBy("store_id", "week_start").agg(M.n_orders(), M.units(), M.revenue()))
-    lo = weekly.agg(F.min("week_start")).scalar()
-    hi = weekly.agg(F.max("week_start")).scalar()
-    axis = (weekly.select("store_id").distinct()
-            .select("store_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_start")))
-    filled = _zero_fill(axis.join(weekly, ["store_id", "week_start"], "left"))
-    return _with_trend_columns(filled, ["store_id"], "week_start", window).select(
-        "store_id", "week_start", "n_orders", "units", "revenue", "growth",
-        "running_revenue", "moving_avg_revenue")
+    return period_trend(sales, "week", ("store_id",), window).withColumnRenamed("period", "week_start")
 
 
 def yoy_growth_store(sales: DataFrame) -> DataFrame:

@@ -194,10 +194,6 @@ def star_enrich(spark: SparkSession, root: str) -> DataFrame:
                          read_table(spark, root, "dim_date"))
 
 
-def customer_scd2_history_view(spark: SparkSession, root: str) -> DataFrame:
-    return CU.customer_scd2_history(read_table(spark, root, "dim_customer"))
-
-
 def approx_distinct_customers_monthly(spark: SparkSession, root: str) -> DataFrame:
     return AP.approx_distinct_customers_monthly(sales(spark, root))
 

@@ -148,3 +148,55 @@ def test_daily_report_fills_gaps(spark):
     assert rep[(2, "avg_order_value")].value is None
     assert rep[(1, "units")].previous_value is None
     assert rep[(3, "units")].growth is None and rep[(2, "revenue")].growth == -1
+
+
+def test_trend_grains_and_groupings_keep_totals(spark, cur):
+    from shopflow.operators import kpis as K
+    from shopflow.operators import returns as RT
+    from shopflow.operators import star as ST
+    from shopflow.operators.trends import GRAINS, period_trend
+
+    pdf, root = cur
+    s = A.sales(spark, root)
+    total = float(pdf["net_amount"].astype(float).sum())
+    for grain in GRAINS:
+        t = period_trend(s, grain, ("store_id",) if grain == "quarter" else (), 2).toPandas()
+        assert abs(t["revenue"].astype(float).sum() - total) < 1e-6 * total
+        if grain != "quarter":
+            periods = sorted(t["period"])
+            assert len(periods) == len(set(periods))
+    r = A.returns(spark, root)
+    by_store = RT.returns_analysis(s, r, by="store_id").toPandas()
+    by_cat = RT.returns_analysis(s, r, A.categories(spark, root)).toPandas()
+    by_month = RT.returns_analysis(s, r, by="period").toPandas()
+    for other in (by_cat, by_month):
+        assert by_store["refunds"].astype(float).sum() == pytest.approx(other["refunds"].astype(float).sum())
+        assert by_store["units"].sum() == other["units"].sum()
+    per_store = K.daily_kpis(s, r, ("store_id",)).toPandas()
+    assert per_store["revenue"].astype(float).sum() == pytest.approx(total)
+    rep = RP.daily_report(K.daily_kpis(s, r, ("store_id",)).where(F.col("store_id") <= 3), by=("store_id",))
+    assert rep.select("store_id").distinct().count() == 3
+    mails = RP.report_summaries(K.daily_kpis(s, r, ("store_id",)), by=("store_id",)).first()
+    assert "store_id" in mails.subject
+    top = A.customer_insights(spark, root).orderBy(F.col("revenue").desc(), "customer_id").limit(3).collect()
+    from shopflow.operators.customers import customer_insights
+    assert [x.customer_id for x in customer_insights(s, A.customers(spark, root), top_n=3)
+            .orderBy(F.col("revenue").desc(), "customer_id").collect()] == [x.customer_id for x in top]
+    enriched = ST.enrich_fact(r, A.customers(spark, root), read_products(spark, root),
+                              read_stores(spark, root), read_dates(spark, root))
+    assert enriched.count() == r.count()
+
+
+def read_products(spark, root):
+    from shopflow.sources.tables import read_table
+    return read_table(spark, root, "dim_product")
+
+
+def read_stores(spark, root):
+    from shopflow.sources.tables import read_table
+    return read_table(spark, root, "dim_store")
+
+
+def read_dates(spark, root):
+    from shopflow.sources.tables import read_table
+    return read_table(spark, root, "dim_date")
