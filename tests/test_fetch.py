@@ -158,3 +158,12 @@ def test_landing_folder_reads_back_for_migration(spark, scratch_dir):
     # Spark's file scan skips zero-byte files, so the empty landed body is not read back.
     assert set(back) == {("2024-01-02_15-04-05", "dim_store"), ("2024-01-02_15-04-05", "fact_sales")}
     assert bytes(back[("2024-01-02_15-04-05", "fact_sales")].body) == b"a+b c\n"
+
+
+def test_http_transport_reports_failures_without_raising():
+    from shopflow.sources.transport import HttpTransport
+
+    refused = HttpTransport().fetch("http://127.0.0.1:9/none.csv", 2.0)
+    assert refused.status_code is None and refused.failure_kind in ("connect", "timeout", "protocol")
+    broken = HttpTransport().fetch("not a url", 2.0)
+    assert broken.status_code is None and broken.failure_kind == "other"
