@@ -35,7 +35,12 @@ def _latest(df: DataFrame, keys: list[str], version: str) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")
 
 
-def write_partitions(df: DataFrame, path: str, part_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, part_col: str, cluster: bool = False) -> None:
+    """Overwrite the ``part_col`` partitions present in ``df``, keep the
+    rest.  ``cluster`` first gathers each partition's rows into one task (one
+    file per partition), for small result tables."""
+    if cluster:
+        df = df.repartition(part_col)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
 

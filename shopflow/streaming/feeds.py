@@ -98,27 +98,27 @@ def _touched_dates(batch: DataFrame, stored_path: str, keys: list[str], ts_col:
     return cut_lineage(dates.distinct())
 
 
-def _lines_on(spark: SparkSession, table: str, dates: DataFrame, ts_col: str, month_col: str) -> DataFrame:
-    """Stored rows whose ``ts_col`` date is one of ``dates``, reading only
-    the month partitions those dates fall in."""
+def _rows_in_months(spark: SparkSession, table: str, dates: DataFrame, month_col: str) -> DataFrame:
+    """Stored rows of the month partitions the touched ``dates`` fall in;
+    the partition filter prunes every other month."""
     months = dates.select(F.trunc("d", "month").alias(month_col)).distinct()
-    stored = spark.read.parquet(table).join(months, month_col, "left_semi")
-    return stored.join(dates.withColumnRenamed("d", "_d"), F.to_date(ts_col) == F.col("_d"), "left_semi")
+    return spark.read.parquet(table).join(months, month_col, "left_semi")
 
 
 def store_daily_revenue_updater(sales_table: str, result: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch step: merge the batch into the current sale lines and
-    rewrite the per-store revenue of every sale day it touched."""
+    rewrite the per-store daily revenue of every month it touched (results
+    are partitioned by month, so a month is rewritten whole)."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             dates = _touched_dates(batch, sales_table, ["order_id", "line_no"], "sale_ts")
             merge_sales_batch(spark, sales_table, batch)
-            lines = _lines_on(spark, sales_table, dates, "sale_ts", "sale_month")
+            lines = _rows_in_months(spark, sales_table, dates, "sale_month")
             agg = (lines.withColumn("sale_date", F.to_date("sale_ts"))
-                   .groupBy("store_id", "sale_date").agg(M.n_orders(), M.units(), M.revenue()))
-            write_partitions(agg, result, "sale_date")
+                   .groupBy("sale_month", "store_id", "sale_date").agg(M.n_orders(), M.units(), M.revenue()))
+            write_partitions(agg, result, "sale_month", cluster=True)
         finally:
             batch.unpersist()
     return process
@@ -126,19 +126,19 @@ def store_daily_revenue_updater(sales_table: str, result: str) -> Callable[[Data
 
 def returns_daily_updater(returns_table: str, result: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch step: load the batch into the unique returns and rewrite
-    the totals of every return day it touched."""
+    the daily totals of every month it touched."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             dates = _touched_dates(batch, returns_table, ["return_id"], "return_ts")
             merge_returns_batch(spark, returns_table, batch)
-            rows = _lines_on(spark, returns_table, dates, "return_ts", "return_month")
-            agg = (rows.withColumn("return_date", F.to_date("return_ts")).groupBy("return_date")
+            rows = _rows_in_months(spark, returns_table, dates, "return_month")
+            agg = (rows.withColumn("return_date", F.to_date("return_ts")).groupBy("return_month", "return_date")
                    .agg(F.countDistinct("return_id").alias("n_returns"),
                         F.sum("returned_quantity").cast("bigint").alias("returned_units"),
                         money(F.sum("refund_amount")).alias("refunds")))
-            write_partitions(agg, result, "return_date")
+            write_partitions(agg, result, "return_month", cluster=True)
         finally:
             batch.unpersist()
     return process
@@ -147,7 +147,7 @@ def returns_daily_updater(returns_table: str, result: str) -> Callable[[DataFram
 def daily_kpis_updater(kind: str, sales_table: str, returns_table: str,
                        result: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch step for the sales (``kind='sales'``) or the returns
-    feed: merge the batch, then recompute the daily KPIs of every day it
+    feed: merge the batch, then recompute the daily KPIs of every month it
     touched from the current sale lines and unique returns."""
     if kind == "sales":
         table, keys, ts_col, merge = sales_table, ["order_id", "line_no"], "sale_ts", merge_sales_batch
@@ -160,11 +160,12 @@ def daily_kpis_updater(kind: str, sales_table: str, returns_table: str,
         try:
             dates = _touched_dates(batch, table, keys, ts_col)
             merge(spark, table, batch)
-            sales = (_lines_on(spark, sales_table, dates, "sale_ts", "sale_month")
+            sales = (_rows_in_months(spark, sales_table, dates, "sale_month")
                      if path_exists(spark, sales_table) else spark.createDataFrame([], SALES_KPI_INPUT))
-            rets = (_lines_on(spark, returns_table, dates, "return_ts", "return_month")
+            rets = (_rows_in_months(spark, returns_table, dates, "return_month")
                     if path_exists(spark, returns_table) else spark.createDataFrame([], RETURNS_KPI_INPUT))
-            write_partitions(K.daily_kpis(sales, rets), result, "day")
+            kpis = K.daily_kpis(sales, rets).withColumn("month", F.trunc("day", "month"))
+            write_partitions(kpis, result, "month", cluster=True)
         finally:
             batch.unpersist()
     return process
