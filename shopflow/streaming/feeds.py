@@ -13,9 +13,11 @@ Two patterns are used:
   Parquet file sink, which commits each micro-batch exactly once;
 * stateful reports (revenue per store and day, daily returns, daily KPIs,
   incremental migration) use ``foreachBatch``: each micro-batch is merged
-  into a curated table and only the days (or runs) it touched are
-  recomputed and overwritten.  Every write is an idempotent partition
-  overwrite, so a micro-batch replayed after a failure changes nothing.
+  into a curated table, and only the months (or runs) it touched are read
+  back, recomputed and overwritten; result tables are partitioned by month
+  so a late row rewrites one small partition.  Every write is an idempotent
+  partition overwrite, so a micro-batch replayed after a failure changes
+  nothing.
 """
 
 from __future__ import annotations
