@@ -65,3 +65,18 @@ def test_curated_jobs_twice(spark, sf0001):
     for job in (curation.sales_quarantine, curation.customer_scd2_history, curation.sales_upsert,
                 curation.customer_dim_upsert, curation.returns_dedup):
         assert rows(job(spark, sf0001)) == rows(job(spark, sf0001))
+
+
+def test_reports_follow_completed_migrations(spark, sf0001):
+    from shopflow.plans import end_to_end, streams
+
+    rep = streams.migrated_run_reports(spark, sf0001).toPandas()
+    done = spark.read.parquet(f"{dataset_dir(spark, sf0001, 'migrate')}/completed").select("run_id").distinct().count()
+    assert len(rep) == 9 * done and rep.groupby("run_id").size().eq(9).all()
+    again = streams.migrated_run_reports(spark, sf0001).toPandas()
+    assert len(again) == len(rep)
+    latest = end_to_end.fetch_to_report(spark, sf0001).toPandas()
+    if len(latest):
+        run = latest["run_id"].iloc[0]
+        mine = rep[rep["run_id"] == run].sort_values("metric")["value"].fillna(-1).tolist()
+        assert mine == latest.sort_values("metric")["value"].fillna(-1).tolist()
