@@ -110,3 +110,39 @@ def test_drift_and_unchanged_files(spark):
     skip = {r.run_id: r for r in MG.unchanged_source_skip(files).collect()}
     assert skip["r1"].previous_run_id is None and not skip["r1"].unchanged
     assert skip["r4"].previous_run_id == "r3" and skip["r4"].unchanged
+
+
+def test_metadata_counts_on_a_handmade_run(spark):
+    """A made-up fetch log whose only landed export has one good and three
+    bad records (bad id, short record, long record)."""
+    body = ("store_id,store_name,store_type,city,country,region,opened_date\n"
+            "007,S1,mall,Oslo,Norway,Europe,2024-01-01\n"
+            "x,S2,mall,Oslo,Norway,Europe,2024-01-01\n"
+            "3\n"
+            "4,S4,mall,Oslo,Norway,Europe,2024-01-01,extra\n").encode()
+    log = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 2, 15, 4, 5), 1, "https://h.example.test/dim_store.csv?x=1", 200, body, None, 5),
+         (dt.datetime(2024, 1, 2, 15, 4, 5), 2, "https://h.example.test/fact_sales.csv", 200, b"", None, 5)],
+        "run_ts timestamp_ntz, source_order int, url string, status_code int, body binary, "
+        "transport_error string, elapsed_ms int")
+    from shopflow.sources import fetch as FE
+    from shopflow.sources.star_csv import parse_star_files
+
+    att = FE.attempts(log)
+    parsed = parse_star_files(MG.landed_star_files(FE.landing_status(att)))
+    meta = {r.table_name: r for r in MG.migration_metadata(att.select("run_id").distinct(), parsed).collect()}
+    store = meta["dim_store"]
+    assert (store.rows_read, store.rows_written, store.rows_rejected, store.status) == (4, 1, 3, "partial")
+    assert meta["fact_sales"].status == "empty" and meta["fact_sales"].rows_read == 0
+    assert meta["dim_customer"].status == "failed"
+    assert store.n_columns == 7
+
+
+def test_profile_counts_nan_as_missing(spark):
+    from shopflow.operators.profiling import table_profile, table_shape
+
+    df = spark.createDataFrame([(float("nan"),), (1.0,), (None,)], "x double")
+    assert table_profile("t", df).first().non_null_count == 1
+    empty = spark.createDataFrame([], "x double, y string")
+    assert [r.non_null_count for r in table_profile("e", empty).collect()] == [0, 0]
+    assert table_shape("e", empty).first().n_columns == 2
