@@ -42,6 +42,15 @@ def read_by_run(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return spark.read.parquet(path).select(*columns)
 
 
+def store_snapshot(results: DataFrame, out: str, run_ts) -> DataFrame:
+    """Store the fetch results of one run (for example the output of
+    ``transport.fetch_sources``) under its ``run_id`` partition of ``out``;
+    writing the same run again replaces that partition only."""
+    stamped = FE.with_run(results, run_ts)
+    write_by_run(stamped, out, cluster=True)
+    return stamped
+
+
 def source_manifest(spark: SparkSession, root: str) -> DataFrame:
     return FE.source_manifest(_attempts(spark, root))
 

@@ -39,6 +39,18 @@ def source_manifest(att: DataFrame) -> DataFrame:
     return att.select("run_id", "source_order", "url")
 
 
+def manifest_of(df: DataFrame, url_col: str = "url", order_col: str = "source_order") -> DataFrame:
+    """A fetch manifest (``source_order``, ``url``) from any table of URLs
+    with an explicit request-order column."""
+    return df.select(F.col(order_col).cast("int").alias("source_order"), F.col(url_col).alias("url"))
+
+
+def with_run(results: DataFrame, run_ts) -> DataFrame:
+    """Fetch results of one run stamped with its start time and run id."""
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    return results.withColumn("run_ts", ts).withColumn("run_id", run_id(ts))
+
+
 def source_file_name(att: DataFrame) -> DataFrame:
     """Landing file name of every requested URL, byte for byte."""
     return att.select("run_id", "source_order", "url", file_name("url").alias("file_name"))

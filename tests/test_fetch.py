@@ -167,3 +167,18 @@ def test_http_transport_reports_failures_without_raising():
     assert refused.status_code is None and refused.failure_kind in ("connect", "timeout", "protocol")
     broken = HttpTransport().fetch("not a url", 2.0)
     assert broken.status_code is None and broken.failure_kind == "other"
+
+
+def test_live_fetch_results_are_stored_per_run(spark, scratch_dir):
+    from shopflow.plans.fetch_jobs import store_snapshot
+
+    urls = spark.createDataFrame([("https://h.example.test/b.csv", 2), ("https://h.example.test/a.csv", 1)],
+                                 "link string, pos long")
+    manifest = FE.manifest_of(urls, "link", "pos")
+    fetched = fetch_sources(manifest, FakeTransport(), threads=2)
+    out = os.path.join(scratch_dir, "snapshots")
+    for _ in range(2):
+        store_snapshot(fetched, out, dt.datetime(2024, 1, 2, 15, 4, 5, 123)).count()
+    stored = spark.read.parquet(out)
+    assert stored.count() == 2
+    assert {r.run_id for r in stored.select("run_id").collect()} == {"2024-01-02_15-04-05"}
