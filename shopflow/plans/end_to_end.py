@@ -39,16 +39,17 @@ def migrated_star(spark: SparkSession, out: str, run: str) -> tuple[DataFrame, D
 def fetch_to_report(spark: SparkSession, root: str) -> DataFrame:
     """Fetch, migrate, then report on the latest completely migrated run.
     Returns that run's report rows (empty when no run is complete)."""
-    fetch_jobs.fetch_run(spark, root).write.format("noop").mode("overwrite").save()
-    meta = migrate_jobs.migrate_run(spark, root)
+    base = dataset_dir(spark, root, "fetch_to_report")
+    fetch_jobs.run_fetch(spark, root, f"{base}/fetch").write.format("noop").mode("overwrite").save()
+    meta = migrate_jobs.run_migration(spark, root, f"{base}/migrate")
     latest = MG.complete_runs(meta).agg(F.max("run_id")).first()[0]
     columns = "run_id string, day date, metric string, value double, previous_value double, growth double"
     if latest is None:
         return spark.createDataFrame([], columns)
-    sales, rets = migrated_star(spark, dataset_dir(spark, root, "migrate"), latest)
+    sales, rets = migrated_star(spark, f"{base}/migrate", latest)
     report_day = sales.agg(F.max("sale_date")).first()[0]
     if report_day is None:
         return spark.createDataFrame([], columns)
     kpis = K.daily_kpis(sales, rets)
-    report = write_daily_report(kpis, report_day, f"{dataset_dir(spark, root, 'delivered')}/run_id={latest}")
+    report = write_daily_report(kpis, report_day, f"{base}/delivered/run_id={latest}")
     return report.select(F.lit(latest).alias("run_id"), "*")

@@ -1,6 +1,7 @@
 """Fetch jobs over a folder holding the ``fetch_results`` log.
 
-Jobs that persist something write below ``dataset_dir(spark, root, job)``:
+Jobs that persist something write below their own
+``dataset_dir(spark, root, job)`` (the fetch run below ``fetch``):
 
 * ``snapshots/``   the attempts of every run, partitioned by ``run_id``
 * ``routes/ok``, ``routes/failed``   successes and failures, separately
@@ -95,14 +96,14 @@ def land_raw(spark: SparkSession, root: str) -> DataFrame:
     the outcome of every successful attempt."""
     ship_package(spark)
     status = FE.landing_status(_attempts(spark, root))
-    landing = f"{dataset_dir(spark, root, 'fetch')}/landing"
+    landing = f"{dataset_dir(spark, root, 'land_raw')}/landing"
     land_bodies(status.where(F.col("status") == "landed"), landing).write.format("noop").mode("overwrite").save()
     return FE.land_raw_report(status)
 
 
 def extraction_log(spark: SparkSession, root: str) -> DataFrame:
     """Write the run log partitioned by ``run_id`` and return it."""
-    out = dataset_dir(spark, root, "fetch")
+    out = dataset_dir(spark, root, "extraction_log")
     log = FE.extraction_log(FE.landing_status(_attempts(spark, root)), f"{out}/landing")
     write_by_run(log, f"{out}/log", cluster=True)
     return read_by_run(spark, f"{out}/log", log.columns)
@@ -115,8 +116,12 @@ def fetch_run(spark: SparkSession, root: str) -> DataFrame:
     Returns one row per counted attempt with its landing status and the
     run's success and failure counts.
     """
+    return run_fetch(spark, root, dataset_dir(spark, root, "fetch"))
+
+
+def run_fetch(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """``fetch_run`` writing below ``out``."""
     ship_package(spark)
-    out = dataset_dir(spark, root, "fetch")
     att = _attempts(spark, root)
     status = FE.landing_status(att)
     land_bodies(status.where(F.col("status") == "landed"), f"{out}/landing") \

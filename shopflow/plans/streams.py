@@ -95,12 +95,12 @@ def migrated_run_reports(spark: SparkSession, root: str, out: str | None = None)
     """Daily report of every completely migrated run, triggered by the
     migration's completion markers: migrate, then let the marker stream
     report on the runs completed since the last call."""
-    from shopflow.plans.migrate_jobs import migrate_run
+    from shopflow.plans.migrate_jobs import run_migration
     from shopflow.streaming.run_reports import MARKER_SCHEMA, run_report_updater
 
-    migrate_run(spark, root)
-    mig = dataset_dir(spark, root, "migrate")
     d = _dir(spark, root, "run_reports", out)
+    mig = f"{d}/migrate"
+    run_migration(spark, root, mig)
     markers = spark.readStream.schema(MARKER_SCHEMA).parquet(f"{mig}/completed")
     FD.run_until_drained(markers, f"{d}/checkpoint", batch_fn=run_report_updater(f"{mig}/tables", f"{d}/report"))
     return spark.read.parquet(f"{d}/report").select("run_id", "day", "metric", "value", "previous_value", "growth")

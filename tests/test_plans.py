@@ -46,7 +46,7 @@ def test_reading_one_run_prunes_partitions(spark, sf001):
     from shopflow.session import dataset_dir
 
     migrate_jobs.csv_to_parquet(spark, sf001).count()
-    table = migrate_jobs.read_migrated(spark, dataset_dir(spark, sf001, "migrate"), "fact_sales")
+    table = migrate_jobs.read_migrated(spark, dataset_dir(spark, sf001, "csv_to_parquet"), "fact_sales")
     run = table.agg(F.max("run_id")).first()[0]
     plan = plan_of(table.where(F.col("run_id") == run))
     assert "PartitionFilters: [isnotnull(run_id" in plan and run in plan

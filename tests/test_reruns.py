@@ -71,7 +71,8 @@ def test_reports_follow_completed_migrations(spark, sf0001):
     from shopflow.plans import end_to_end, streams
 
     rep = streams.migrated_run_reports(spark, sf0001).toPandas()
-    done = spark.read.parquet(f"{dataset_dir(spark, sf0001, 'migrate')}/completed").select("run_id").distinct().count()
+    done = spark.read.parquet(f"{dataset_dir(spark, sf0001, 'streams')}/run_reports/migrate/completed") \
+        .select("run_id").distinct().count()
     assert len(rep) == 9 * done and rep.groupby("run_id").size().eq(9).all()
     again = streams.migrated_run_reports(spark, sf0001).toPandas()
     assert len(again) == len(rep)
