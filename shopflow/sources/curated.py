@@ -46,18 +46,28 @@ def write_partitions(df: DataFrame, path: str, part_col: str, cluster: bool = Fa
 
 
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                 version: str, part_col: str) -> None:
+                 version: str, part_col: str, stable_partitions: bool = False) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the row
-    with the greatest ``version``.  ``batch`` must carry ``part_col``."""
+    with the greatest ``version``.  ``batch`` must carry ``part_col``.
+
+    By default stored versions of the batch keys are looked up in every
+    partition (a scan of the key columns only), so a key whose partition
+    value changed between versions still leaves its old partition.  When the
+    feed guarantees that a key never changes partition (a sale line never
+    changes its sale month), ``stable_partitions`` skips that lookup and the
+    merge reads only the partitions the batch writes to."""
     incoming = _latest(batch.withColumn("_src", F.lit(1)), keys, version)
     if not path_exists(spark, path):
         write_partitions(cut_lineage(incoming), path, part_col)
         return
     stored = spark.read.parquet(path)
     cols = batch.columns
-    moved = (stored.select(*keys, part_col).join(incoming.select(*keys), keys, "left_semi")
-             .select(part_col))
-    touched = incoming.select(part_col).union(moved).distinct()
+    touched = incoming.select(part_col)
+    if not stable_partitions:
+        moved = (stored.select(*keys, part_col).join(incoming.select(*keys), keys, "left_semi")
+                 .select(part_col))
+        touched = touched.union(moved)
+    touched = touched.distinct()
     old = stored.join(touched, part_col, "left_semi").select(*cols).withColumn("_src", F.lit(0))
     merged = _latest(old.unionByName(incoming.select(*cols).withColumn("_src", F.lit(1))), keys, version)
     write_partitions(cut_lineage(merged), path, part_col)

@@ -124,3 +124,19 @@ def test_returns_stream_counts_each_return_once(spark, feeds):
                  F.sum("returned_quantity").cast("bigint").alias("returned_units"),
                  F.sum("refund_amount").cast("decimal(38,4)").alias("refunds"))).toPandas()
     assert_same_rows(got, want, list(want.columns))
+
+
+def test_merge_moves_a_key_between_partitions(spark, scratch_dir):
+    from shopflow.sources.curated import merge_latest
+
+    table = os.path.join(scratch_dir, "t")
+    schema = "k long, v long, p string"
+    merge_latest(spark, table, spark.createDataFrame([(1, 1, "a"), (2, 1, "a")], schema), ["k"], "v", "p")
+    merge_latest(spark, table, spark.createDataFrame([(1, 2, "b")], schema), ["k"], "v", "p")
+    merge_latest(spark, table, spark.createDataFrame([(2, 0, "c")], schema), ["k"], "v", "p")
+    got = sorted((r.k, r.v, r.p) for r in spark.read.parquet(table).collect())
+    assert got == [(1, 2, "b"), (2, 1, "a")]
+    stable = os.path.join(scratch_dir, "s")
+    merge_latest(spark, stable, spark.createDataFrame([(1, 1, "a")], schema), ["k"], "v", "p", True)
+    merge_latest(spark, stable, spark.createDataFrame([(1, 2, "a"), (3, 1, "b")], schema), ["k"], "v", "p", True)
+    assert sorted((r.k, r.v) for r in spark.read.parquet(stable).collect()) == [(1, 2), (3, 1)]
