@@ -1,0 +1 @@
+"""Jobs taking a session and a table folder; SQL statements of their results in ``sql/``."""

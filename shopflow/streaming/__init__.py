@@ -1,0 +1 @@
+"""Structured Streaming jobs over the sales, returns and fetch feeds."""
