@@ -42,12 +42,15 @@ def reference_check(fact_name: str, fact: DataFrame, key: list[str], target: Dat
     """NULL and dangling references of ``fact[key]`` into ``target``.
 
     ``fact`` should already hold distinct rows.  Rows are first counted per
-    key value, and only the distinct values meet the target keys.
+    key value; the distinct values are then looked up in ``target`` with a
+    semi-join, which needs no distinct pass over a large target (such as
+    all sale lines) and lets Spark pre-filter it with a runtime Bloom
+    filter built from the (smaller) set of referenced values.
     """
     target_key = target_key or key
     per_value = fact.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    known = (target.select(*[F.col(t).alias(k) for t, k in zip(target_key, key)])
-             .distinct().withColumn("_known", F.lit(True)))
+    target_keys = target.select(*[F.col(t).alias(k) for t, k in zip(target_key, key)])
+    known = per_value.select(*key).join(target_keys, key, "left_semi").withColumn("_known", F.lit(True))
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     j = per_value.join(known, key, "left")
     dangling = ~has_null & F.col("_known").isNull()
