@@ -95,3 +95,35 @@ def test_incremental_migration_matches_batch_after_restarts(spark, sf001, tmp_pa
     got = streams.incremental_migrate(spark, sf001, source=feed, out=out).toPandas()
     want = migrate_jobs.csv_to_parquet(spark, sf001).toPandas()
     assert_same_rows(got, want, list(want.columns))
+
+
+def test_rerun_in_a_later_batch_replaces_the_run(spark, sf0001, tmp_path):
+    """Made-up fetch log: a run lands a sales export, then a rerun in the
+    same second arrives in a later file; the rerun's rows replace the run's
+    rows, also when the rerun's export failed and leaves nothing."""
+    import datetime as dt
+
+    header = "order_id,line_no,customer_id,product_id,store_id,sale_date,quantity,gross_amount,net_amount\n"
+    first = (header + "1,1,,5,9,2024-01-02,1,1.00,1.0000\n2,1,,5,9,2024-01-02,1,1.00,1.0000\n").encode()
+    rerun = (header + "3,1,,5,9,2024-01-02,1,1.00,1.0000\n").encode()
+    schema = ("run_ts timestamp_ntz, source_order int, url string, status_code int, body binary, "
+              "transport_error string, elapsed_ms int")
+    url = "https://h.example.test/fact_sales.csv"
+    t0 = dt.datetime(2024, 1, 2, 3, 4, 5, 100)
+    t1 = dt.datetime(2024, 1, 2, 3, 4, 5, 900)
+    t2 = dt.datetime(2024, 1, 3, 3, 4, 5)
+    batches = [
+        [(t0, 5, url, 200, first, None, 1), (t2, 5, url, 200, first, None, 1)],
+        [(t1, 5, url, 200, rerun, None, 1), (dt.datetime(2024, 1, 3, 3, 4, 5, 500), 5, url, 404, b"", None, 1)],
+    ]
+    feed = tmp_path / "feed"
+    out = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        feed.mkdir(exist_ok=True)
+        for f in os.listdir(tmp_path / f"p{i}"):
+            if f.endswith(".parquet"):
+                os.link(tmp_path / f"p{i}" / f, feed / f"p{i}.parquet")
+        got = streams.incremental_migrate(spark, sf0001, source=str(feed), out=out)
+    rows = sorted((r.run_id, r.order_id) for r in got.collect())
+    assert rows == [("2024-01-02_03-04-05", 3)]
