@@ -146,3 +146,30 @@ def test_profile_counts_nan_as_missing(spark):
     empty = spark.createDataFrame([], "x double, y string")
     assert [r.non_null_count for r in table_profile("e", empty).collect()] == [0, 0]
     assert table_shape("e", empty).first().n_columns == 2
+
+
+def test_splitter_round_trips_csv_writer_output():
+    """Random fields with commas, quotes, CR/LF and blanks written by the
+    standard csv writer come back field for field."""
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from shopflow.sources.star_csv import record_fields, split_records
+
+    field = st.text(alphabet=st.sampled_from(list('ab ,"\n\r;x7é')), max_size=8)
+    rows = st.lists(st.lists(field, min_size=2, max_size=4), min_size=1, max_size=6)
+
+    @settings(max_examples=300, deadline=None)
+    @given(rows)
+    def check(table):
+        width = len(table[0])
+        table = [r[:width] + [""] * (width - len(r)) for r in table]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL).writerows(table)
+        # Every record holds a comma, so none is a blank line to be skipped.
+        assert [record_fields(r) for r in split_records(buf.getvalue())] == table
+
+    check()
