@@ -50,3 +50,21 @@ def test_reading_one_run_prunes_partitions(spark, sf001):
     run = table.agg(F.max("run_id")).first()[0]
     plan = plan_of(table.where(F.col("run_id") == run))
     assert "PartitionFilters: [isnotnull(run_id" in plan and run in plan
+
+
+def test_hot_copies_collapse_before_the_shuffle(spark):
+    """Made-up feed where one sale line's copies are a third of all rows."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shopflow.operators.current import current_sales
+
+    t = dt.datetime(2024, 1, 1, 10, 0, 0)
+    hot = spark.range(3000).select(F.lit(1).cast("long").alias("order_id"), F.lit(1).alias("line_no"),
+                                   F.lit(t).alias("loaded_at"), F.lit(5).alias("quantity"))
+    rest = spark.range(6000).select((F.col("id") + 2).alias("order_id"), F.lit(1).alias("line_no"),
+                                    F.lit(t).alias("loaded_at"), F.lit(1).alias("quantity"))
+    cur = current_sales(hot.unionByName(rest).repartition(8))
+    assert cur.count() == 6001
+    assert "WindowGroupLimit" in plan_of(cur)
