@@ -200,3 +200,24 @@ def read_stores(spark, root):
 def read_dates(spark, root):
     from shopflow.sources.tables import read_table
     return read_table(spark, root, "dim_date")
+
+
+def test_every_email_states_its_day_figures(spark, cur):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    _, root = cur
+    from shopflow.plans import reports
+
+    kpis = {r.day: r for r in A.daily_kpis(spark, root).collect()}
+    mails = reports.report_summaries(spark, root).collect()
+    assert len(mails) == len(kpis)
+    for m in mails:
+        k = kpis[m.day]
+        assert m.subject == f"Daily sales report {m.day:%Y-%m-%d}"
+        cents = Decimal(k.revenue).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert f"Revenue: {cents}" in m.body and f"Orders: {k.n_orders}" in m.body
+        if k.units:
+            pct = (Decimal(k.returned_units) * 100 / Decimal(k.units)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+            assert f"Return rate: {pct}%" in m.body
+        else:
+            assert "Return rate: n/a" in m.body
