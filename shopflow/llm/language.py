@@ -22,11 +22,11 @@ from shopflow.session import ship_package
 
 BUCKETS = 1 << 17
 #: Features of one word at most; longer words leave out their last trigrams.
-PER_WORD = 18
+PER_WORD = 16
 #: Words of a text that are labelled together; longer texts are cut into stretches of so many.
 STRETCH = 64
 #: Words whose scores a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -38,22 +38,25 @@ class LanguageModel(NamedTuple):
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-case word; 0 stands for none."""
-    parts = ["=" + word, *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3)),
-             *(word[i:i + 3] for i in range(len(word) - 2))][:PER_WORD]
-    found = [1 + zlib.crc32(p.encode()) % (BUCKETS - 1) for p in parts]
-    return found + [0] * (PER_WORD - len(found))
+    """Hashed features of a lower-case word, over its UTF-8 bytes; 0 stands for none."""
+    data = word.encode()
+    crc, size = zlib.crc32, len(data)
+    found = [crc(data, 1), crc(data[:2], 2), crc(data[:3], 2), crc(data[:4], 2),
+             crc(data[-2:], 3), crc(data[-3:], 3), crc(data[-4:], 3)]
+    found += [crc(data[i:i + 3]) for i in range(min(size - 2, PER_WORD - len(found)))]
+    return [1 + f % (BUCKETS - 1) for f in found] + [0] * (PER_WORD - len(found))
 
 
-def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray,
+              with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over stretches (stretch, word, language) of emission scores.
 
     ``there`` (stretch, word) tells words from padding at the end.  Returns the
-    probability of each language for each word, and the summed probabilities
-    of each pair of neighbours.
+    probability of each language for each word and, if asked for, the summed
+    probabilities of each pair of neighbours.
     """
     emission = np.exp(scores - scores.max(axis=2, keepdims=True))
-    switch = np.exp(transition)
+    switch = np.exp(transition).astype(emission.dtype)
     forward, backward = np.empty_like(emission), np.ones_like(emission)
     last = emission.shape[1] - 1
     forward[:, 0] = emission[:, 0] / emission[:, 0].sum(axis=1, keepdims=True)
@@ -64,8 +67,9 @@ def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray) ->
     for t in range(last - 1, -1, -1):
         ahead = emission[:, t + 1] * backward[:, t + 1]
         step = ahead @ switch.T
-        joint = forward[:, t, :, None] * switch * ahead[:, None, :] * there[:, t + 1, None, None]
-        pairs += (joint / np.maximum(joint.sum(axis=(1, 2), keepdims=True), 1e-300)).sum(axis=0)
+        if with_pairs:
+            joint = forward[:, t, :, None] * switch * ahead[:, None, :] * there[:, t + 1, None, None]
+            pairs += (joint / np.maximum(joint.sum(axis=(1, 2), keepdims=True), 1e-300)).sum(axis=0)
         backward[:, t] = np.where(there[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1.0)
     both = forward * backward
     return both / both.sum(axis=2, keepdims=True), pairs
@@ -121,7 +125,7 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
             place = (offsets[:, k, None] + np.arange(length)) % len(text)
             word[path == k] = text[place][path == k]
         own = features[word]
-        chance, pairs = marginals(emission[own].sum(axis=2), transition, there)
+        chance, pairs = marginals(emission[own].sum(axis=2), transition, there, with_pairs=True)
         np.subtract.at(chance, (*np.indices(path.shape), path), 1)
         np.subtract.at(pairs, (path[:, :-1], path[:, 1:]), 1)
         used, where = np.unique(own, return_inverse=True)
@@ -133,7 +137,7 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
         emission[0] = 0
         squares_t += (pairs / size) ** 2
         transition -= 0.2 * pairs / size / np.sqrt(squares_t)
-    return LanguageModel(languages, emission.astype(np.float32), transition)
+    return LanguageModel(languages, emission.astype(np.float32), transition.astype(np.float32))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_substring_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings that earlier documents have."""
     return remove_repeated_substrings(read_table(spark, folder, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

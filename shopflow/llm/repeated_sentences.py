@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.arrow_text import lower_ascii, mix, runs, sequence_hashes, slices, span_hashes, utf8
-from shopflow.llm.shared_keys import keys_of_earlier_documents
+from shopflow.llm.shared_keys import shared_keys
 from shopflow.session import ship_package
 
 #: A sentence of at least so many words is cut after every word whose hash is divisible by CUT,
@@ -93,7 +93,7 @@ def remove_repeated_sentences(documents: DataFrame, min_sentences: int = 2, min_
         found = Sentences(data, offsets, min_sentences, min_words)
         return found.run_hash, found.text[found.run_from]
 
-    repeated = keys_of_earlier_documents(documents.select(F.col("doc_id").cast("long"), "text"), extract)
+    repeated = shared_keys(documents.select(F.col("doc_id").cast("long"), "text"), extract, earlier_only=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1 +1,190 @@
-def remove_repeated_substrings(documents): raise NotImplementedError
+"""Remove byte strings that earlier documents have, by suffix arrays over shards.
+
+Of every string of the given length the smallest 16-byte hash is its anchor, so
+equal strings have equal anchors.  Text around anchors that several documents
+share is dealt to shards by anchor; equal strings meet in one shard whatever
+document they are in.  A shard sorts its suffixes once, and neighbours with a
+common prefix of the full length show which strings are equal.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopflow.llm.arrow_text import mix, slices, utf8
+from shopflow.llm.shared_keys import shared_keys
+from shopflow.llm.suffix_sort import common_prefixes_reach, suffix_array
+from shopflow.session import ship_package
+
+GRAM = 16
+#: Bytes whose suffixes are sorted together, but for longer text around one anchor.
+SHARD_BYTES = 1 << 20
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one anchor: the anchor, its text, and the first and last start."""
+    none = np.zeros(0, np.int64)
+    if len(data) < length:
+        return none.astype(np.uint64), none, none, none
+    grams, size = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15), 1
+    while size < GRAM:
+        grams = grams[:-size] * np.uint64(0xD6E8FEB86659FD93 + 2 * size) + grams[size:]
+        grams ^= grams >> np.uint64(32)
+        size *= 2
+    least, size, window = mix(grams), 1, length - GRAM + 1
+    while 2 * size <= window:
+        least = np.minimum(least[:-size], least[size:])
+        size *= 2
+    if size < window:
+        least = np.minimum(least[:size - window], least[window - size:])
+    whole = np.zeros(len(least) + 1, np.int8)
+    lengths = np.diff(offsets)
+    has = lengths >= length
+    np.add.at(whole, offsets[:-1][has], 1)
+    np.subtract.at(whole, offsets[1:][has] - length + 1, 1)
+    inside = np.cumsum(whole[:-1]) > 0
+    new = np.ones(len(least), bool)
+    new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
+    first = np.flatnonzero(new & inside)
+    text = np.searchsorted(offsets, first, "right") - 1
+    last = np.minimum(np.append(first[1:], len(least)), offsets[text + 1] - length + 1) - 1
+    return least[first], text, first, last
+
+
+def _equal_strings(docs: np.ndarray, contexts: list[bytes], length: int) -> list[np.ndarray]:
+    """For each context, which of its strings a smaller document has too; contexts are distinct."""
+    sizes = np.array([len(c) for c in contexts])
+    joined = np.frombuffer(b"".join(contexts), np.uint8)
+    text = np.ones(len(joined) + len(contexts) + 1, np.int64)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    at = np.arange(len(joined)) + np.repeat(np.arange(len(contexts)), sizes)
+    text[at] = joined + np.int64(2)
+    text[-1] = 0
+    array = suffix_array(text)
+    reach = common_prefixes_reach(text, array, length)[array]
+    owner = np.searchsorted(starts, array, "right") - 1
+    whole = (array - starts[owner] + length <= sizes[owner])
+    array, owner, reach = array[whole], owner[whole], reach[whole]
+    groups = np.flatnonzero(~reach)
+    least = np.repeat(np.minimum.reduceat(docs[owner], groups), np.diff(np.append(groups, len(array))))
+    earlier = np.zeros(len(text), bool)
+    earlier[array] = least < docs[owner]
+    return [earlier[s:s + n - length + 1] for s, n in zip(starts, sizes)]
+
+
+def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFrame:
+    """Take out every byte that lies in a string of ``length`` bytes that also starts in a smaller doc_id.
+
+    Texts are UTF-8 bytes; strings never reach over two documents and are
+    judged on the input.  Returns doc_id, n_bytes, n_removed, n_spans (removed
+    runs) and kept (the remaining bytes, as cuts may fall inside a character),
+    one row per row of ``documents``.  A NULL text is empty.  Rows without a
+    doc_id are kept whole and count for no other; rows that repeat a doc_id
+    count as one document whose texts do not touch each other, and each loses
+    what is found in any of them at the same place.
+    """
+    if length < 2 * GRAM:
+        raise ValueError(f"strings have at least {2 * GRAM} bytes")
+    spark = documents.sparkSession
+    ship_package(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Whole copies of an earlier document are gone without a look at their strings.
+    digests = texts.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    copies = (digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+              .where("doc_id > first").groupBy("doc_id").agg(F.collect_set("digest").alias("copies")))
+
+    def extract(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        key, text, _, _ = anchors(data, offsets, length)
+        return key, text
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, offsets = utf8(part.column("text"))
+                key, text, first, last = anchors(data, offsets, length)
+                known = [np.frombuffer(b"".join(k), np.uint64) for k in part.column("keys").to_pylist()]
+                cuts = np.searchsorted(text, np.arange(len(offsets)))
+                chosen = np.concatenate([a + np.flatnonzero(np.isin(key[a:b], k))
+                                         for a, b, k in zip(cuts[:-1], cuts[1:], known)] or [cuts[:0]]).astype(np.int64)
+                ids, raw = part.column("doc_id").to_numpy(), data.tobytes()
+                target = (key[chosen] % np.uint64(n)).astype(np.int32)
+                chosen = chosen[np.argsort(target, kind="stable")]
+                if len(chosen):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.sort(target)), pa.array(key[chosen].view(np.int64)), pa.array(ids[text[chosen]]),
+                        pa.array(first[chosen] - offsets[text[chosen]]),
+                        pa.array([raw[a:b + length] for a, b in zip(first[chosen], last[chosen])], pa.binary()),
+                    ], names=["target", "anchor", "doc_id", "start", "context"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard: dict[bytes, list[tuple[int, int]]] = {}
+        size, last = 0, None
+
+        def spans() -> pa.RecordBatch:
+            contexts = list(shard)
+            least = np.array([min(places)[0] for places in shard.values()])
+            found: dict[int, list[int]] = {}
+            for earlier, low, places in zip(_equal_strings(least, contexts, length), least, shard.values()):
+                edges = np.flatnonzero(np.diff(earlier.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
+                for doc, start in places:
+                    for a, b in edges.tolist() if doc == low else [(0, len(earlier))]:
+                        found.setdefault(doc, []).extend((start + a, start + b - 1 + length))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int64()),
+                 pa.array([np.array(s, np.int64).tobytes() for s in found.values()], pa.binary())],
+                names=["doc_id", "spans"])
+
+        for batch in batches:
+            for anchor, doc, start, context in zip(*(batch.column(c).to_pylist()
+                                                     for c in ("anchor", "doc_id", "start", "context"))):
+                if anchor != last and size > SHARD_BYTES:
+                    yield spans()
+                    shard, size = {}, 0
+                last = anchor
+                if context not in shard:
+                    shard[context] = []
+                    size += len(context)
+                shard[context].append((doc, start))
+        if shard:
+            yield spans()
+
+    shared = shared_keys(texts, extract, earlier_only=False)
+    around = texts.join(shared, "doc_id").join(copies, "doc_id", "left_anti").select("doc_id", "text", "keys").mapInArrow(
+        surround, "target int, anchor long, doc_id long, start long, context binary")
+    repeated = (around.repartitionById(n, F.col("target")).sortWithinPartitions("anchor")
+                .select("anchor", "doc_id", "start", "context").mapInArrow(compare, "doc_id long, spans binary")
+                .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                data, offsets = utf8(part.column("text"))
+                rows = []
+                for a, b, spans, copy in zip(offsets[:-1], offsets[1:], part.column("spans").to_pylist(),
+                                             part.column("copy").to_pylist()):
+                    gone = np.full(b - a + 1, copy, np.int32)
+                    gone[-1] = 0
+                    if spans and not copy:
+                        edges = np.minimum(np.frombuffer(b"".join(spans), np.int64), b - a)
+                        np.add.at(gone, edges[::2], 1)
+                        np.subtract.at(gone, edges[1::2], 1)
+                        gone = np.cumsum(gone)
+                    taken = gone[:-1] > 0
+                    runs = int(np.count_nonzero(np.diff(taken.astype(np.int8), prepend=0) == 1))
+                    rows.append((b - a, int(taken.sum()), runs, data[a:b][~taken].tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *(pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    is_copy = F.coalesce(F.array_contains("copies", F.md5(F.col("text").cast("binary"))), F.lit(False))
+    return (texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left")
+            .select("doc_id", "text", "spans", is_copy.alias("copy"))
+            .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

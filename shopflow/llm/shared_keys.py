@@ -40,10 +40,11 @@ def _firsts(docs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return docs, keys, np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
 
 
-def keys_of_earlier_documents(documents: DataFrame, extract: Extract) -> DataFrame:
-    """For each document, those of its keys that a document with a smaller doc_id has as well.
+def shared_keys(documents: DataFrame, extract: Extract, earlier_only: bool) -> DataFrame:
+    """For each document, those of its keys that another document has as well.
 
-    Returns doc_id and keys (array of binary: 64-bit unsigned values one after
+    With ``earlier_only``, only documents with a smaller doc_id count.  Returns
+    doc_id and keys (array of binary: 64-bit unsigned values one after
     another), one row per document that has any.  Rows without a doc_id take
     no part.
     """
@@ -57,34 +58,46 @@ def keys_of_earlier_documents(documents: DataFrame, extract: Extract) -> DataFra
                 docs, keys, least = _firsts(part.column("doc_id").to_numpy()[at], keys)
                 own = least == np.arange(len(keys))
                 later = docs > docs[least]
+                common = np.zeros(len(keys), bool)
+                common[least[later]] = True
+                # Three kinds of rows: alone here with its key, first of several here, and known to come later.
+                kind = np.where(own, common.astype(np.int32), np.where(later, 2, 3))
                 target = np.where(own, keys % np.uint64(n), docs.astype(np.uint64) % np.uint64(n)).astype(np.int32)
                 rows = []
-                for settled, chosen in ((False, np.flatnonzero(own)), (True, np.flatnonzero(later))):
+                for k in range(3):
                     # By target, then by document: repeated ids compress well.
+                    chosen = np.flatnonzero(kind == k)
                     chosen = chosen[np.lexsort((docs[chosen], target[chosen]))]
                     cuts = np.searchsorted(target[chosen], np.arange(n + 1))
-                    rows += [(t, settled, docs[chosen[a:b]].tobytes(), keys[chosen[a:b]].tobytes())
+                    rows += [(t, k, docs[chosen[a:b]].tobytes(), keys[chosen[a:b]].tobytes())
                              for t, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))],
-                        names=["target", "settled", "docs", "keys"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                        names=["target", "kind", "docs", "keys"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        docs, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        docs, keys, common = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
         for batch in batches:
-            for settled, d, k in zip(*(batch.column(c).to_pylist() for c in ("settled", "docs", "keys"))):
+            for kind, d, k in zip(*(batch.column(c).to_pylist() for c in ("kind", "docs", "keys"))):
                 d, k = np.frombuffer(d, np.int64), np.frombuffer(k, np.uint64)
-                if settled:
+                if kind == 2:
                     yield _by_document(d, k)
                 else:
                     docs.append(d)
                     keys.append(k)
-        d, k, least = _firsts(np.concatenate(docs), np.concatenate(keys))
-        later = d > d[least]
-        yield _by_document(d[later], k[later])
+                    common.append(np.full(len(k), kind == 1))
+        docs, keys, common = map(np.concatenate, (docs, keys, common))
+        order = np.lexsort((docs, keys))
+        d, k, least = _firsts(docs, keys)
+        chosen = d > d[least]
+        if not earlier_only:
+            several = common[order]
+            several[least[chosen]] = True
+            chosen |= several
+        yield _by_document(d[chosen], k[chosen])
 
     packed = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        send, "target int, settled boolean, docs binary, keys binary")
+        send, "target int, kind int, docs binary, keys binary")
     return (packed.repartitionById(n, F.col("target")).mapInArrow(settle, "doc_id long, keys binary")
             .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))

@@ -32,6 +32,10 @@ _L, _N, _S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\x
 _LATIN_PIECES = re.compile(f" ?[{_L}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 _LATIN_WORDS = re.compile(f"[{_L}]+|'(?:s|t|re|ve|m|ll|d)|[{_N}]|[^{_S}{_L}{_N}]+")
 
+#: Byte-level vocabularies write bytes that are no visible character as U+0100 and on, in order.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b)]
+_AS_BYTES = {b: 0x100 + n for n, b in enumerate(_HIDDEN)}
+
 
 def _is_latin(text: str) -> bool:
     try:
@@ -70,13 +74,19 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.special = re.compile("|".join(re.escape(t.content) for t in
                                            self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self.model = self.tokenizer.model
         self.pieces = kept_pieces if spaces else word_pieces
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        if piece.isalpha() and _is_latin(piece):
+            # Such a piece is one input of the model; its bytes stand for themselves there.
+            ids = array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_AS_BYTES))]
+                        ).tobytes()
+        else:
+            ids = self.encode(piece)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(piece) < 100:
@@ -85,7 +95,7 @@ class PieceIds(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if self.special.search(text):
+        if "<|" in text and self.special.search(text):
             return self.encode(text)
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
@@ -109,7 +119,7 @@ class PieceLengths(dict):
         return n
 
     def count(self, text: str) -> int:
-        if self.rare.special.search(text):
+        if "<|" in text and self.rare.special.search(text):
             return len(self.rare.encode(text)) // 4
         return sum(map(self.__getitem__, self.rare.pieces(text)))
 
