@@ -56,25 +56,52 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return least[first], text, first, last
 
 
-def _equal_strings(docs: np.ndarray, contexts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each context, which of its strings a smaller document has too; contexts are distinct."""
+def _repeated_runs(docs: np.ndarray, contexts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of distinct contexts that lie in strings a smaller document has too: context, from and to."""
     sizes = np.array([len(c) for c in contexts])
     joined = np.frombuffer(b"".join(contexts), np.uint8)
     text = np.ones(len(joined) + len(contexts) + 1, np.int64)
     starts = np.cumsum(sizes + 1) - sizes - 1
-    at = np.arange(len(joined)) + np.repeat(np.arange(len(contexts)), sizes)
-    text[at] = joined + np.int64(2)
+    text[np.arange(len(joined)) + np.repeat(np.arange(len(contexts)), sizes)] = joined + np.int64(2)
     text[-1] = 0
+    context = np.repeat(np.arange(len(contexts) + 1), np.append(sizes + 1, 1))
+    whole = np.arange(len(text)) + length <= np.append(starts + sizes, 0)[context]
     array = suffix_array(text)
-    reach = common_prefixes_reach(text, array, length)[array]
-    owner = np.searchsorted(starts, array, "right") - 1
-    whole = (array - starts[owner] + length <= sizes[owner])
-    array, owner, reach = array[whole], owner[whole], reach[whole]
-    groups = np.flatnonzero(~reach)
-    least = np.repeat(np.minimum.reduceat(docs[owner], groups), np.diff(np.append(groups, len(array))))
-    earlier = np.zeros(len(text), bool)
-    earlier[array] = least < docs[owner]
-    return [earlier[s:s + n - length + 1] for s, n in zip(starts, sizes)]
+    reach = common_prefixes_reach(text, array, length)
+    array = array[whole[array]]
+    owner = docs[context[array]]
+    groups = np.flatnonzero(~reach[array])
+    least = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(array))))
+    earlier = np.zeros(len(text), np.int8)
+    earlier[array] = least < owner
+    # The last strings of a context are not whole, so a run never reaches into the next.
+    first, end = np.flatnonzero(np.diff(earlier, prepend=0, append=0)).reshape(-1, 2).T
+    return context[first], first - starts[context[first]], end - 1 + length - starts[context[first]]
+
+
+def _spans(contexts: list[bytes], context: np.ndarray, docs: np.ndarray, starts: np.ndarray,
+           length: int) -> pa.RecordBatch:
+    """Byte ranges to remove by document; each place is a context with its document and start."""
+    least = np.full(len(contexts), np.iinfo(np.int64).max)
+    np.minimum.at(least, context, docs)
+    owner, first, end = _repeated_runs(least, contexts, length)
+    sizes = np.array([len(c) for c in contexts])
+    own = docs == least[context]
+    # The smallest document with a context loses the runs found in it, every other one all of it.
+    runs = np.searchsorted(owner, np.arange(len(contexts) + 1))
+    n = np.diff(runs)[context[own]]
+    run = np.repeat(runs[context[own]], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    doc = np.concatenate([np.repeat(docs[own], n), docs[~own]])
+    base = np.concatenate([np.repeat(starts[own], n), starts[~own]])
+    span = np.stack([base + np.concatenate([first[run], np.zeros((~own).sum(), np.int64)]),
+                     base + np.concatenate([end[run], sizes[context[~own]]])], axis=1)
+    order = np.argsort(doc, kind="stable")
+    doc, span = doc[order], span[order]
+    ids, cuts = np.unique(doc, return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.int64()),
+         pa.array([span[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(doc)))], pa.binary())],
+        names=["doc_id", "spans"])
 
 
 def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -109,11 +136,11 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
             for part in slices(batch):
                 data, offsets = utf8(part.column("text"))
                 key, text, first, last = anchors(data, offsets, length)
-                known = [np.frombuffer(b"".join(k), np.uint64) for k in part.column("keys").to_pylist()]
+                known = [np.frombuffer(b"".join(k or []), np.uint64) for k in part.column("keys").to_pylist()]
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
                 chosen = np.concatenate([a + np.flatnonzero(np.isin(key[a:b], k))
                                          for a, b, k in zip(cuts[:-1], cuts[1:], known)] or [cuts[:0]]).astype(np.int64)
-                ids, raw = part.column("doc_id").to_numpy(), data.tobytes()
+                ids, raw = part.column("doc_id").fill_null(-1).to_numpy(), data.tobytes()
                 target = (key[chosen] % np.uint64(n)).astype(np.int32)
                 chosen = chosen[np.argsort(target, kind="stable")]
                 if len(chosen):
@@ -124,40 +151,40 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
                     ], names=["target", "anchor", "doc_id", "start", "context"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard: dict[bytes, list[tuple[int, int]]] = {}
-        size, last = 0, None
+        number: dict[bytes, int] = {}
+        places: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        size = 0
 
         def spans() -> pa.RecordBatch:
-            contexts = list(shard)
-            least = np.array([min(places)[0] for places in shard.values()])
-            found: dict[int, list[int]] = {}
-            for earlier, low, places in zip(_equal_strings(least, contexts, length), least, shard.values()):
-                edges = np.flatnonzero(np.diff(earlier.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                for doc, start in places:
-                    for a, b in edges.tolist() if doc == low else [(0, len(earlier))]:
-                        found.setdefault(doc, []).extend((start + a, start + b - 1 + length))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(found), pa.int64()),
-                 pa.array([np.array(s, np.int64).tobytes() for s in found.values()], pa.binary())],
-                names=["doc_id", "spans"])
+            return _spans(list(number), *map(np.concatenate, zip(*places)), length)
 
         for batch in batches:
-            for anchor, doc, start, context in zip(*(batch.column(c).to_pylist()
-                                                     for c in ("anchor", "doc_id", "start", "context"))):
-                if anchor != last and size > SHARD_BYTES:
+            anchor, docs, starts = (batch.column(c).to_numpy() for c in ("anchor", "doc_id", "start"))
+            contexts = batch.column("context").to_pylist()
+            ends = np.cumsum([len(c) for c in contexts])
+            cuts = np.append(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor))
+            at = 0
+            while at < len(anchor):
+                # Fill the shard up to the next change of anchor after its limit, or the end of the batch.
+                full = np.searchsorted(ends, (ends[at - 1] if at else 0) + max(0, SHARD_BYTES - size))
+                to = int(cuts[min(np.searchsorted(cuts, max(full, at + 1)), len(cuts) - 1)])
+                places.append((np.array([number.setdefault(c, len(number)) for c in contexts[at:to]]),
+                               docs[at:to], starts[at:to]))
+                size += int(ends[to - 1] - (ends[at - 1] if at else 0))
+                at = to
+                if size > SHARD_BYTES and at < len(anchor):
                     yield spans()
-                    shard, size = {}, 0
-                last = anchor
-                if context not in shard:
-                    shard[context] = []
-                    size += len(context)
-                shard[context].append((doc, start))
-        if shard:
+                    number, places, size = {}, [], 0
+        if places:
             yield spans()
 
-    shared = shared_keys(texts, extract, earlier_only=False)
-    around = texts.join(shared, "doc_id").join(copies, "doc_id", "left_anti").select("doc_id", "text", "keys").mapInArrow(
-        surround, "target int, anchor long, doc_id long, start long, context binary")
+    # The joins are written alike, so that Spark shuffles the texts once for all of them.
+    is_copy = F.coalesce(F.array_contains("copies", F.md5(F.col("text").cast("binary"))), F.lit(False))
+    own_text = F.when(~is_copy, F.col("text")).alias("text")
+    shared = shared_keys(texts.join(copies, "doc_id", "left").select("doc_id", own_text), extract, earlier_only=False)
+    around = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", own_text, "keys")
+              .mapInArrow(
+        surround, "target int, anchor long, doc_id long, start long, context binary"))
     repeated = (around.repartitionById(n, F.col("target")).sortWithinPartitions("anchor")
                 .select("anchor", "doc_id", "start", "context").mapInArrow(compare, "doc_id long, spans binary")
                 .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
@@ -184,7 +211,6 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
                         zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    is_copy = F.coalesce(F.array_contains("copies", F.md5(F.col("text").cast("binary"))), F.lit(False))
     return (texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left")
             .select("doc_id", "text", "spans", is_copy.alias("copy"))
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

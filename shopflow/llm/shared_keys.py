@@ -53,7 +53,7 @@ def shared_keys(documents: DataFrame, extract: Extract, earlier_only: bool) -> D
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, size=8 << 20):
+            for part in slices(batch.filter(batch.column("doc_id").is_valid()), size=8 << 20):
                 keys, at = extract(*utf8(part.column("text")))
                 docs, keys, least = _firsts(part.column("doc_id").to_numpy()[at], keys)
                 own = least == np.arange(len(keys))
@@ -97,7 +97,7 @@ def shared_keys(documents: DataFrame, extract: Extract, earlier_only: bool) -> D
             chosen |= several
         yield _by_document(d[chosen], k[chosen])
 
-    packed = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+    packed = documents.select("doc_id", "text").mapInArrow(
         send, "target int, kind int, docs binary, keys binary")
     return (packed.repartitionById(n, F.col("target")).mapInArrow(settle, "doc_id long, keys binary")
             .groupBy("doc_id").agg(F.collect_list("keys").alias("keys")))

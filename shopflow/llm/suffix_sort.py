@@ -17,7 +17,8 @@ MANY_SYMBOLS = 1024
 
 def _grouped(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Stable order by symbol; the distinct symbols, how many each has, and every item's rank in its symbol."""
-    order = np.argsort(symbols, kind="stable")
+    # All symbols here are below 2**16, for which numpy has a linear-time sort.
+    order = np.argsort(symbols.astype(np.uint16), kind="stable")
     ranked = symbols[order]
     first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
     sizes = np.diff(np.append(first, len(ranked)))
@@ -80,7 +81,7 @@ def _double(text: np.ndarray) -> np.ndarray:
         ahead = np.zeros(len(text), np.int64)
         ahead[:-step] = rank[step:] + 1
         key = rank.astype(np.int64) * (len(text) + 1) + ahead
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
         if new[-1] == len(text) - 1:
