@@ -55,8 +55,8 @@ def file_name(url="url") -> Column:
 
 
 def url_host(url="url") -> Column:
-    """Lower-cased host: the text between '://' and the next '/'."""
-    after = F.substring_index(col_of(url), "://", -1)
+    """Lower-cased host: the text between the first '://' and the next '/'."""
+    after = F.split_part(col_of(url), F.lit("://"), F.lit(2))
     return F.lower(F.substring_index(after, "/", 1))
 
 

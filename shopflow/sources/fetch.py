@@ -148,10 +148,10 @@ def extraction_log(status: DataFrame, destination: str) -> DataFrame:
         F.when(F.col("status").isin("failed", "invalid_name"), "ERROR").otherwise("INFO").alias("level"),
         F.when(F.col("status") == "failed", "failed")
          .when(F.col("status") == "invalid_name", "invalid_name").otherwise("fetched").alias("event"),
-        F.when(F.col("status") == "failed", F.format_string("Failed to fetch %s", "url"))
+        F.when(F.col("status") == "failed", F.format_string("no usable answer from %s", "url"))
          .when(F.col("status") == "invalid_name",
-               F.format_string("Fetched %s but its file name '%s' is not a valid file name", "url", "file_name"))
-         .otherwise(F.format_string("Successfully fetched %s as %s", "url", "file_name")).alias("message"))
+               F.format_string("answer from %s not stored: '%s' cannot name a file", "url", "file_name"))
+         .otherwise(F.format_string("%s stored as %s", "url", "file_name")).alias("message"))
     runs = status.groupBy("run_id").agg(
         F.min("run_ts").alias("run_ts"),
         F.max(F.col("run_ts") + F.make_dt_interval(secs=F.coalesce("elapsed_ms", F.lit(0)) / 1000)).alias("end_ts"),
@@ -161,17 +161,17 @@ def extraction_log(status: DataFrame, destination: str) -> DataFrame:
     start = runs.select("run_id", F.lit(0).alias("step"), null_order.alias("source_order"),
                         F.col("run_ts").alias("logged_at"), F.lit("INFO").alias("level"),
                         F.lit("start").alias("event"),
-                        F.concat(F.lit("Starting fetch run at "),
+                        F.concat(F.lit("run begins, "),
                                  F.date_format("run_ts", LOG_TIME_FORMAT)).alias("message"))
     dest = runs.select("run_id", F.lit(1).alias("step"), null_order.alias("source_order"),
                        F.col("run_ts").alias("logged_at"), F.lit("INFO").alias("level"),
                        F.lit("destination").alias("event"),
-                       F.concat(F.lit(f"Data will be saved to {destination.rstrip('/')}/run_id="),
+                       F.concat(F.lit(f"landing folder: {destination.rstrip('/')}/run_id="),
                                 F.col("run_id")).alias("message"))
     totals = runs.select("run_id", F.lit(3).alias("step"), null_order.alias("source_order"),
                          F.col("end_ts").alias("logged_at"), F.lit("INFO").alias("level"),
                          F.lit("totals").alias("event"),
-                         F.format_string("Fetch completed: %d successful, %d failed", "ok", "bad").alias("message"))
+                         F.format_string("sources: %d successful, %d failed", "ok", "bad").alias("message"))
     return start.unionByName(dest).unionByName(per_source).unionByName(totals)
 
 

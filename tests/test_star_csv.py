@@ -157,7 +157,7 @@ def test_splitter_round_trips_csv_writer_output():
     from hypothesis import given, settings
     from hypothesis import strategies as st
 
-    from shopflow.sources.star_csv import record_fields, split_records
+    from shopflow.sources.star_csv import split_records
 
     field = st.text(alphabet=st.sampled_from(list('ab ,"\n\r;x7é')), max_size=8)
     rows = st.lists(st.lists(field, min_size=2, max_size=4), min_size=1, max_size=6)
@@ -170,6 +170,17 @@ def test_splitter_round_trips_csv_writer_output():
         buf = io.StringIO()
         csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL).writerows(table)
         # Every record holds a comma, so none is a blank line to be skipped.
-        assert [record_fields(r) for r in split_records(buf.getvalue())] == table
+        assert [fields for _, fields in split_records(buf.getvalue())] == table
 
     check()
+
+
+def test_stray_quotes_and_long_fields_stay_in_their_record():
+    from shopflow.sources.star_csv import parse_body
+
+    long = "x" * 200_000
+    body = f'a,b\n1,5" pipe\n2,plain\n3,"{long}"\n4,"two\nlines"\n5,"bad"x\n6,last\n'  # broken on purpose
+    state, header, records = parse_body(body.encode(), ["a", "b"])
+    assert (state, header) == ("ok", ["a", "b"])
+    assert [values for _, _, values in records] == [
+        ["1", '5" pipe'], ["2", "plain"], ["3", long], ["4", "two\nlines"], None, ["6", "last"]]
