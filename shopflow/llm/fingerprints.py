@@ -120,15 +120,22 @@ def compare_texts(documents: DataFrame, text: str, others: dict[str, str]) -> Da
     kept = [c for c in documents.columns if c != text and c not in others and c not in names]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent: dict[str, tuple[PrefixHashes, str]] = {}
         for batch in batches:
             rows = []
             for values in zip(*(batch.column(c) for c in (text, *others))):
-                hashes = [PrefixHashes(v.as_py() or "") for v in values]
-                own = fingerprint(hashes[0])
-                row = [len(hashes[0]), own]
-                for other in hashes[1:]:
-                    theirs = fingerprint(other)
-                    row += [theirs, likeness(own, theirs), hashes[0].common_extension(0, other, 0)]
+                values = [v.as_py() or "" for v in values]
+                # A text often comes again in the next row, as when documents meet their neighbours.
+                now = {v: recent[v] for v in values if v in recent}
+                for v in values:
+                    if v not in now:
+                        hashes = PrefixHashes(v)
+                        now[v] = hashes, fingerprint(hashes)
+                recent = now
+                first, own = now[values[0]]
+                row = [len(first), own]
+                for other, theirs in (now[v] for v in values[1:]):
+                    row += [theirs, likeness(own, theirs), first.common_extension(0, other, 0)]
                 rows.append(row)
             types = [pa.int64(), pa.string()] + [pa.string(), pa.float64(), pa.int64()] * len(others)
             columns = list(zip(*rows)) if rows else [[] for _ in types]
