@@ -25,7 +25,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,13 +150,15 @@ def _link_tile(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     for i in range(1, len(sets)):
         # Sets of under this share of the size of set i cannot reach the threshold with it.
         low = np.searchsorted(sizes, -(-percent * sizes[i] // 100))
-        others = np.arange(low, i)
-        others = others[root[others] != root[i]]
-        need = -(-percent * (sizes[others] + sizes[i]) // (100 + percent))
-        for at in range(0, len(others), 1024):
-            group, least = others[at:at + 1024], need[at:at + 1024]
+        # The closest sizes come first, few at a time: in a large group the first links settle all the others.
+        others, step = np.arange(i - 1, low - 1, -1), 16
+        while len(others := others[root[others] != root[i]]):
+            group, others = others[:step], others[step:]
+            step = min(4 * step, 1024)
+            least = -(-percent * (sizes[group] + sizes[i]) // (100 + percent))
             extra = np.bitwise_count(bitmap[group] & ~bitmap[i]).sum(axis=1)
-            for j, n in zip(group[sizes[group] - extra >= least], least[sizes[group] - extra >= least]):
+            possible = sizes[group] - extra >= least
+            for j, n in zip(group[possible], least[possible]):
                 if root[j] == root[i]:
                     continue
                 where = np.searchsorted(sets[i], sets[j])
@@ -206,22 +207,21 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
                      F.greatest("part", "other").alias("j")))
     tiles = cut_lineage(tiles.distinct())
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def link(tile: pa.Table) -> pa.Table:
+        nodes, sets = [], []
+        for batch in tile.combine_chunks().to_batches():
             for piece in slices(batch):
-                sets = shingle_sets(*utf8(piece.column("text")), words)
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    names=["node", "hashes"])
-
-    def link(tile: pd.DataFrame) -> pd.DataFrame:
-        found = _link_tile(tile["node"].to_numpy(), [np.frombuffer(h, np.uint64) for h in tile["hashes"]], percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                nodes += piece.column("node").to_pylist()
+                sets += shingle_sets(*utf8(piece.column("text")), words)
+        filled = [k for k, s in enumerate(sets) if len(s)]
+        found = _link_tile(np.array(nodes)[filled], [sets[k] for k in filled], percent) if filled else []
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
+    # Texts compress better than their hashes, so each tile hashes its own.
     texts = (documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-             .join(tiles.select("node").distinct(), "node", "left_semi"))
-    links = (texts.mapInArrow(shingle, "node long, hashes binary").where("length(hashes) > 0").distinct()
-             .join(tiles, "node").groupBy("component", "band", "i", "j").applyInPandas(link, "a long, b long"))
+             .join(tiles.select("node").distinct(), "node", "left_semi").distinct())
+    links = (texts.join(tiles, "node").select("component", "band", "i", "j", "node", "text")
+             .groupBy("component", "band", "i", "j").applyInArrow(link, "a long, b long"))
     # Documents with equal sets hang on the one that stands for them; only ids of several sets need the links.
     several = same.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("a")).where("a > b")
     joined = same.join(several.select("doc_id"), "doc_id", "left_semi") \
