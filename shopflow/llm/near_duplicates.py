@@ -15,7 +15,7 @@ wide to exact and narrow:
 4. within a tile, hashed bitmaps bound the overlap of two sets from above;
    what passes is settled by intersecting the sorted hash arrays.
 
-Only document ids and links leave a tile, and at most one link per document.
+Only pairs of document ids leave a tile, at most one per document.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ def _candidate_links(classes: DataFrame) -> DataFrame:
 
 
 def _link_tile(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between the sets of one tile."""
+    """Pairs (node, smallest node of its group) for the groups that the links between the sets of one tile form."""
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     nodes, sizes, sets = nodes[order], sizes[order], [sets[i] for i in order]
@@ -146,7 +146,6 @@ def _link_tile(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
         bitmap[i] = np.packbits(bits)
     bitmap = bitmap.view(np.uint64)
     root = np.arange(len(sets))
-    links = []
     for i in range(1, len(sets)):
         # Sets of under this share of the size of set i cannot reach the threshold with it.
         low = np.searchsorted(sizes, -(-percent * sizes[i] // 100))
@@ -164,9 +163,11 @@ def _link_tile(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
                 where = np.searchsorted(sets[i], sets[j])
                 where[where == sizes[i]] = 0
                 if np.count_nonzero(sets[i][where] == sets[j]) >= n:
-                    links.append((int(nodes[i]), int(nodes[j])))
                     root[root == root[j]] = root[i]
-    return links
+    # Stars instead of the links themselves, which may form long chains.
+    least = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(least, root, nodes)
+    return [(int(a), int(b)) for a, b in zip(nodes, least[root]) if a != b]
 
 
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
