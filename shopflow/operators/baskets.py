@@ -2,8 +2,8 @@
 frequent product sets and association rules.
 
 A basket is the set of distinct products on an order's current lines.
-Mining uses Spark MLlib's parallel FP-growth, which partitions the work by
-item rather than by order; a basket holds each product at most once, so
+Pairs are counted directly.  Larger sets are mined with Spark MLlib's
+parallel FP-growth, which partitions the work by item rather than by order; a basket holds each product at most once, so
 even an order with a very large share of all lines yields a bounded set.
 Supports, confidences and lifts are then computed with DataFrame joins
 over the mined sets.
@@ -75,17 +75,23 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.1) -> DataF
 
 def market_basket_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` baskets with
-    support and lift."""
-    b = baskets(sales)
-    n = b.count()
-    sets = mine_itemsets(b, min_orders)
-    pairs = sets.where(F.size("items") == 2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("n_orders").alias("pair_orders"))
-    single = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("p"), F.col("n_orders").alias("c"))
-    a = single.select(F.col("p").alias("product_a"), F.col("c").alias("count_a"))
-    bb = single.select(F.col("p").alias("product_b"), F.col("c").alias("count_b"))
-    return (pairs.join(a, "product_a").join(bb, "product_b")
+    support and lift.
+
+    Products in fewer baskets cannot be in such a pair and go first.  Pairs
+    are counted where their basket is read, so only partial counts travel."""
+    lines = cut_lineage(sales.select("order_id", "product_id").distinct())
+    n = lines.select("order_id").distinct().count()
+    single = cut_lineage(lines.where("product_id is not null").groupBy("product_id").agg(F.count("*").alias("c"))
+                         .where(F.col("c") >= min_orders))
+    items = (lines.join(single.select("product_id"), "product_id").groupBy("order_id")
+             .agg(F.array_sort(F.collect_list("product_id")).alias("items")))
+    pairs = (items.select("items", F.posexplode("items").alias("at", "product_a"))
+             .select("product_a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders"))
+             .where(F.col("pair_orders") >= min_orders))
+    a = single.select(F.col("product_id").alias("product_a"), F.col("c").alias("count_a"))
+    b = single.select(F.col("product_id").alias("product_b"), F.col("c").alias("count_b"))
+    return (pairs.join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "pair_orders",
                     (F.col("pair_orders") / F.lit(n)).alias("support"),
                     ((F.col("pair_orders") / F.lit(n))

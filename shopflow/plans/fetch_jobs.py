@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopflow.session import dataset_dir, ship_package
 from shopflow.sources import fetch as FE
+from shopflow.sources.curated import path_exists
 from shopflow.sources.landing import land_bodies
 from shopflow.sources.tables import read_table
 
@@ -28,19 +30,31 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
     return FE.attempts(read_table(spark, root, "fetch_results"))
 
 
-def write_by_run(df: DataFrame, path: str, cluster: bool = False) -> None:
+def write_by_run(df: DataFrame, path: str, cluster: bool = False, runs: DataFrame | None = None) -> None:
     """Overwrite the ``run_id`` partitions present in ``df``, keep the rest.
 
     ``cluster`` first gathers each run's rows into one task (one file per
-    run), for outputs whose runs are small, such as logs and markers."""
+    run), for outputs whose runs are small, such as logs and markers.
+    ``runs`` (column ``run_id``) names every run that ``df`` speaks for: one
+    that has stored rows but none in ``df`` any more is emptied."""
+    spark = df.sparkSession
+    if runs is not None and path_exists(spark, path):
+        emptied = (read_by_run(spark, path, df.schema).select("run_id").distinct()
+                   .join(runs, "run_id", "left_semi").join(df.select("run_id"), "run_id", "left_anti"))
+        nothing = spark.createDataFrame([], df.drop("run_id").schema)
+        for row in emptied.toLocalIterator():
+            nothing.write.mode("overwrite").parquet(f"{path}/run_id={row.run_id}")
     if cluster:
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "run_id")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(path))
 
 
-def read_by_run(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_by_run(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_by_run`` stored; empty, with the same columns, if no run had any rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def store_snapshot(results: DataFrame, out: str, run_ts) -> DataFrame:
@@ -75,12 +89,13 @@ def fetch_latency_by_host(spark: SparkSession, root: str) -> DataFrame:
 def route_fetch_results(spark: SparkSession, root: str) -> DataFrame:
     """Write successes and failures as two outputs; return both, read back."""
     out = dataset_dir(spark, root, "fetch")
-    ok, failed = FE.split_routes(_attempts(spark, root))
-    write_by_run(ok, f"{out}/routes/ok", cluster=True)
-    write_by_run(failed, f"{out}/routes/failed", cluster=True)
-    cols = ["run_id", "source_order", "url", "status_code", "route", "body"]
-    return read_by_run(spark, f"{out}/routes/ok", cols).unionByName(
-        read_by_run(spark, f"{out}/routes/failed", cols))
+    attempts = _attempts(spark, root)
+    stored = []
+    for route, rows in zip(("ok", "failed"), FE.split_routes(attempts)):
+        write_by_run(rows, f"{out}/routes/{route}", cluster=True, runs=attempts.select("run_id"))
+        stored.append(read_by_run(spark, f"{out}/routes/{route}", rows.schema)
+                      .select("run_id", "source_order", "url", "status_code", "route", "body"))
+    return stored[0].unionByName(stored[1])
 
 
 def snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +103,7 @@ def snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
     out = f"{dataset_dir(spark, root, 'fetch')}/snapshots"
     rows = FE.snapshot_rows(_attempts(spark, root))
     write_by_run(rows, out, cluster=True)
-    return read_by_run(spark, out, rows.columns)
+    return read_by_run(spark, out, rows.schema)
 
 
 def land_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +121,7 @@ def extraction_log(spark: SparkSession, root: str) -> DataFrame:
     out = dataset_dir(spark, root, "extraction_log")
     log = FE.extraction_log(FE.landing_status(_attempts(spark, root)), f"{out}/landing")
     write_by_run(log, f"{out}/log", cluster=True)
-    return read_by_run(spark, f"{out}/log", log.columns)
+    return read_by_run(spark, f"{out}/log", log.schema)
 
 
 def fetch_run(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,8 @@ def _feed(spark: SparkSession, root: str, table: str, source: str | None,
           files_per_trigger: int | None) -> DataFrame:
     schema = read_table(spark, root, table).schema
     if source is None:
-        return FD.read_feed(spark, root, schema, glob=f"{table}.parquet")
+        # A pattern, as a stream takes a plain path only if it is a folder; the table may be a file or a folder.
+        return FD.read_feed(spark, f"{root.rstrip('/')}/{table}.parque[t]", schema)
     return FD.read_feed(spark, source, schema, files_per_trigger=files_per_trigger)
 
 

@@ -42,12 +42,10 @@ LATE_HOURS = 48
 WATERMARK_DELAY = "2 days"
 
 
-def read_feed(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
+def read_feed(spark: SparkSession, source: str, schema: StructType,
               files_per_trigger: int | None = None) -> DataFrame:
-    """A feed folder as a stream (optionally only files matching ``glob``)."""
+    """A feed folder, or all files and folders that match a path pattern, as a stream."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
