@@ -21,9 +21,29 @@ from shopflow.llm.arrow_text import lower_ascii, mix, runs, sequence_hashes, sli
 from shopflow.llm.shared_keys import shared_keys
 from shopflow.session import ship_package
 
-#: A sentence of at least so many words is cut after every word whose hash is divisible by CUT,
-#: so that passages without punctuation are cut alike wherever they stand.
-LONG_SENTENCE, CUT = 20, 8
+#: Of so many words in a row without the end of a sentence, one is cut after.  With runs of 2 sentences
+#: and 20 words, two documents that share any 50 words in a row then share a run too.
+WINDOW = 8
+
+
+def window_minima(values: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Whether each value is the smallest, and the last of equals, of some ``size`` in a row of one text.
+
+    ``first`` has the place of each text's first value.  The choice depends on
+    nearby values alone, so equal stretches have equal choices wherever they stand.
+    """
+    place = np.arange(len(values)) - np.repeat(first[:-1], np.diff(first))
+    rest = np.repeat(np.diff(first), np.diff(first)) - place
+    before, after = place > 0, rest > 1
+    reach = np.ones(len(values), np.int8)
+    for k in range(1, size):
+        before[k:] &= (place[k:] >= k) & (values[:-k] >= values[k:])
+        before[:k] = False
+        after[:-k] &= (rest[:-k] > k) & (values[k:] > values[:-k])
+        after[-k:] = False
+        reach += before
+        reach += after
+    return reach >= size
 
 
 class Sentences:
@@ -31,6 +51,8 @@ class Sentences:
 
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, at a line
     break, and at the end of the text; white space after it belongs to it.
+    Between ends that are far apart, words with the smallest hash nearby end
+    one too, so passages are cut alike whatever text stands around them.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, min_sentences: int, min_words: int):
@@ -40,14 +62,11 @@ class Sentences:
         breaks = np.zeros(len(data) + 1, np.int64)
         np.cumsum(data == 10, out=breaks[1:])
         last = np.zeros(len(words), bool)
-        last[first[1:][np.diff(first) > 0] - 1] = True
         if len(words):
             last |= np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8))
             last[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
-        stops = np.flatnonzero(last) + 1
-        sizes = np.diff(stops, prepend=0)
-        long = np.repeat(sizes >= LONG_SENTENCE, sizes)
-        last |= long & (mix(words) % np.uint64(CUT) == 0)
+        last |= window_minima(np.where(last, np.uint64(0), mix(words) | np.uint64(1)), first, WINDOW)
+        last[first[1:][np.diff(first) > 0] - 1] = True
         #: Word after each sentence, word that it begins with, and the text that it is from.
         self.stop = np.flatnonzero(last) + 1
         self.start = np.concatenate([[0], self.stop[:-1]]).astype(np.int64)[:len(self.stop)]

@@ -142,6 +142,23 @@ def test_repeated_sentences(spark):
     assert remove_repeated_sentences(empty(spark)).count() == 0
 
 
+def test_passages_that_start_and_end_within_sentences(spark):
+    rng = random.Random(11)
+
+    def own(n):  # made-up text with sentences of any length
+        return [w + "." * (rng.random() < 0.06) for w in words(rng, n, 10 ** 9)]
+
+    passages = [own(50 + k % 40) for k in range(200)] + [["na"] * 296, ["ha", "he"] * 60]
+    frame = spark.createDataFrame([
+        (1000 * copy + k, " ".join(own(rng.randrange(30)) + p + own(rng.randrange(30))), "k", "")
+        for k, p in enumerate(passages) for copy in range(2)], SCHEMA)
+    left = {r.doc_id: r.text.split() for r in remove_repeated_sentences(frame).collect()}
+    for k, p in enumerate(passages[:200]):
+        assert set(p) <= set(left[k])
+        assert not set(p[15:-15]) & set(left[1000 + k])
+    assert left[1200].count("na") <= 30 and left[1201].count("ha") <= 15
+
+
 def test_contamination(spark, rows, documents):
     items = [(1, " ".join(rows[0][1].split()[3:20])), (2, rows[30][1]), (3, "Zwei, drei"), (4, None), (5, "!?"), (2, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
