@@ -35,17 +35,15 @@ def _dir(spark: SparkSession, root: str, job: str, out: str | None) -> str:
 def stream_sales_dedup(spark: SparkSession, root: str, source: str | None = None,
                        out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     d = _dir(spark, root, "sales_dedup", out)
-    FD.stream_sales_dedup(_feed(spark, root, "fact_sales", source, files_per_trigger),
-                          f"{d}/rows", f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/rows")
+    return FD.stream_sales_dedup(_feed(spark, root, "fact_sales", source, files_per_trigger),
+                                 f"{d}/unique", f"{d}/checkpoint_unique")
 
 
 def stream_late_sales(spark: SparkSession, root: str, source: str | None = None,
                       out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     d = _dir(spark, root, "late_sales", out)
-    FD.stream_late_sales(_feed(spark, root, "fact_sales", source, files_per_trigger),
-                         f"{d}/late", f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/late")
+    return FD.stream_late_sales(_feed(spark, root, "fact_sales", source, files_per_trigger),
+                                f"{d}/unique", f"{d}/checkpoint_unique")
 
 
 def stream_store_daily_revenue(spark: SparkSession, root: str, source: str | None = None,

@@ -8,15 +8,16 @@ resumes from the checkpoint.
 
 Two patterns are used:
 
-* row-level streams (deduplication, late-row detection) use Spark's own
-  streaming deduplication bounded by a watermark on ``loaded_at``, with a
-  Parquet file sink, which commits each micro-batch exactly once;
+* row-level streams (deduplication, late-row detection) append the rows of
+  each micro-batch that the stored table does not have yet; only the months
+  of its load times are read back.  Files may arrive in any order, however
+  late, and a micro-batch replayed after a failure adds nothing twice;
 * stateful reports (revenue per store and day, daily returns, daily KPIs,
   incremental migration) use ``foreachBatch``: each micro-batch is merged
   into a curated table, and only the months (or runs) it touched are read
   back, recomputed and overwritten; result tables are partitioned by month
-  so a late row rewrites one small partition.  Every write is an idempotent
-  partition overwrite, so a micro-batch replayed after a failure changes
+  so a late row rewrites one small partition.  These writes are idempotent
+  partition overwrites, so a micro-batch replayed after a failure changes
   nothing.
 """
 
@@ -39,7 +40,6 @@ SALES_KPI_INPUT = ("order_id bigint, customer_id bigint, sale_ts timestamp_ntz,
                    "net_amount decimal(14,4)")
 RETURNS_KPI_INPUT = "return_ts timestamp_ntz, returned_quantity int, refund_amount decimal(14,4)"
 LATE_HOURS = 48
-WATERMARK_DELAY = "2 days"
 
 
 def read_feed(spark: SparkSession, source: str, schema: StructType,
@@ -51,40 +51,49 @@ def read_feed(spark: SparkSession, source: str, schema: StructType,
     return reader.parquet(source)
 
 
-def run_until_drained(df: DataFrame, checkpoint: str, sink_path: str | None = None,
-                      batch_fn: Callable[[DataFrame, int], None] | None = None) -> None:
+def run_until_drained(df: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None]) -> None:
     """Process everything available, then stop."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if batch_fn is not None:
-        writer = writer.foreachBatch(batch_fn)
-    else:
-        writer = writer.format("parquet").option("path", sink_path).outputMode("append")
-    query = writer.start()
+    query = writer.foreachBatch(batch_fn).start()
     query.awaitTermination()
 
 
-def dedup_rows(feed: DataFrame) -> DataFrame:
-    """Streaming exact-row deduplication.  State is kept per distinct row
-    until the watermark on the load time passes it; the watermark needs a
-    session-time timestamp, derived one to one from ``loaded_at``."""
-    cols = feed.columns
-    return (feed.withColumn("_event_ts", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_event_ts", WATERMARK_DELAY)
-            .dropDuplicates(cols + ["_event_ts"]).drop("_event_ts"))
+def read_unique_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows stored by ``unique_rows_updater``, none if nothing has arrived yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def unique_rows_updater(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch step: append the distinct rows of the batch that are not
+    stored yet.  Equal rows have equal load times, so only the load months of
+    the batch are compared (rows without a load time are kept under 1970)."""
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        month = F.coalesce(F.trunc("loaded_at", "month"), F.lit("1970-01-01").cast("date"))
+        batch = batch.withColumn("load_month", month).persist()
+        try:
+            months = batch.select("load_month").distinct()
+            stored = (read_unique_rows(batch.sparkSession, path, batch.schema)
+                      .join(months, "load_month", "left_semi").select(*batch.columns))
+            batch.distinct().subtract(stored).write.mode("append").partitionBy("load_month").parquet(path)
+        finally:
+            batch.unpersist()
+    return process
 
 
-def stream_sales_dedup(feed: DataFrame, sink: str, checkpoint: str) -> None:
+def stream_sales_dedup(feed: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Pass every distinct feed row on once; exact repeats are dropped and a
     corrected version (other ``loaded_at``) is its own row."""
-    run_until_drained(dedup_rows(feed), checkpoint, sink_path=sink)
+    run_until_drained(feed, checkpoint, unique_rows_updater(table))
+    return read_unique_rows(feed.sparkSession, table, feed.schema)
 
 
-def stream_late_sales(feed: DataFrame, sink: str, checkpoint: str, late_hours: int = LATE_HOURS) -> None:
+def stream_late_sales(feed: DataFrame, table: str, checkpoint: str, late_hours: int = LATE_HOURS) -> DataFrame:
     """Rows delivered more than ``late_hours`` after the sale, once each."""
     delay = F.timestamp_diff("MICROSECOND", F.col("sale_ts"), F.col("loaded_at")) / F.lit(3_600_000_000.0)
-    late = (dedup_rows(feed.where(delay > late_hours)).withColumn("delay_hours", delay)
-            .select("order_id", "line_no", "loaded_at", "sale_ts", "store_id", "delay_hours"))
-    run_until_drained(late, checkpoint, sink_path=sink)
+    late = stream_sales_dedup(feed.where(delay > late_hours), table, checkpoint)
+    return late.select("order_id", "line_no", "loaded_at", "sale_ts", "store_id", delay.alias("delay_hours"))
 
 
 def _touched_dates(batch: DataFrame, stored_path: str, keys: list[str], ts_col: str) -> DataFrame:

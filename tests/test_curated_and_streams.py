@@ -87,6 +87,21 @@ def test_stream_dedup_and_late_rows_survive_restarts(spark, feeds):
     assert late.count() == expected.count()
 
 
+def test_stream_dedup_and_late_rows_keep_backfills(spark, feeds):
+    root, base, sales, _ = feeds
+    feed_dir = os.path.join(base, "f5")
+    want = read_table(spark, root, "fact_sales").distinct()
+    late = want.where((F.unix_micros(F.col("loaded_at").cast("timestamp"))
+                       - F.unix_micros(F.col("sale_ts").cast("timestamp"))) > 48 * 3600 * 1_000_000)
+    for count in (3, 6):
+        stage(sales[::-1], feed_dir, count)
+        got = streams.stream_sales_dedup(spark, root, source=feed_dir, out=os.path.join(base, "o5"), files_per_trigger=1)
+        got_late = streams.stream_late_sales(spark, root, source=feed_dir, out=os.path.join(base, "o6"),
+                                             files_per_trigger=1)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    assert got_late.count() == late.count()
+
+
 def test_store_daily_revenue_and_daily_kpis_match_batch(spark, feeds):
     root, base, sales, rets = feeds
     sdir, rdir = os.path.join(base, "s3"), os.path.join(base, "r3")
