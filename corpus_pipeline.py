@@ -21,8 +21,14 @@ from shopflow.session import dataset_dir
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that have no language; the others get the one that their words have."""
-    found = identify_languages(documents, train_language_model(documents))
+    """Drop documents that have no language; the others get the one that their words have.
+
+    If no document names its language, there is none to learn, and all that have letters stay.
+    """
+    model = train_language_model(documents)
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(documents, model)
     named = (found.where((F.col("lang_pred") != UNKNOWN) & F.col("doc_id").isNotNull())
              .groupBy(F.col("doc_id").alias("named_id")).agg(F.min("lang_pred").alias("named_lang")))
     kept = documents.join(named, F.col("doc_id") == F.col("named_id"), "left").where(

@@ -81,7 +81,7 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
 
     Takes text and lang of ``documents`` where both are there.  The stretches
     are mixed into sequences that switch between languages, so transitions are
-    learned too.
+    learned too.  Without any such text the model has no languages.
     """
     ship_package(documents.sparkSession)
     known = documents.where("lang is not null and text is not null").select("lang", "text")
@@ -103,7 +103,7 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
     for row in sorted(sample, key=lambda r: (r.lang, r.words)):
         stretches.setdefault(row.lang, []).extend(row.words)
     languages = sorted(lang for lang, found in stretches.items() if found)
-    n = len(languages)
+    n = max(1, len(languages))
     emission, transition = np.zeros((BUCKETS, n)), np.zeros((n, n))
     if n < 2:
         return LanguageModel(languages, emission, transition)
@@ -146,7 +146,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Returns doc_id, lang_pred, score (the language's mean probability over all
     words) and words_by_language (words most likely in each), one row per row
     of ``documents``.  A text that is NULL or has no letter is ``und`` with
-    score 0.  Only the text counts.
+    score 0, and so is every text if the model has no languages.  Only the text
+    counts.
     """
     spark = documents.sparkSession
     ship_package(spark)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from shopflow.llm import chat, near_duplicates, packing
 from shopflow.llm.decontamination import find_contamination
 from shopflow.llm.fingerprints import PrefixHashes, compare_texts
@@ -286,3 +287,12 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert sum(scores[i].predicted == t for i, _, _, t in rows if i % 3 == 1) >= 0.97 * sum(i % 3 == 1 for i, *_ in rows)
     nothing = train_toxicity_model(learned, learned.where("toxic = 0").select("doc_id", "toxic"))
     assert all(0 <= r.score <= 1 for r in score_toxicity(frame, nothing).collect())
+
+
+def test_documents_that_name_no_language(spark):
+    frame = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)],
+                                  "doc_id long, text string, lang string")
+    found = identify_languages(frame, train_language_model(frame)).collect()
+    assert sorted((r.doc_id, r.lang_pred, r.score, r.words_by_language) for r in found) == [
+        (i, "und", 0.0, {}) for i in (1, 2, 3)]
+    assert [r.doc_id for r in keep_known_languages(spark, frame, "").collect()] == [1]
