@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.ranking import count_above, count_below, ordered_prefix
 from shopflow.operators import approx as AP
+from shopflow.operators import models
 from shopflow.operators import reporting as RP
 from shopflow.plans import analytics as A
 
@@ -88,6 +89,15 @@ def test_kmeans_laws(spark, cur):
     assert np.allclose(seg[feats].mean(), 0, atol=1e-9)
 
 
+def test_unsettled_segments_are_not_returned(spark, cur, monkeypatch):
+    _, root = cur
+    fit = models.KMeans
+    monkeypatch.setattr(models, "KMeans", lambda **options: fit(**options | {"maxIter": 1}))
+    sales = A.sales(spark, root)
+    with pytest.raises(RuntimeError, match="still changing"):
+        models.customer_segments_kmeans(sales, max_refine=1)
+
+
 def test_forecast_beats_last_week(spark, cur):
     pdf, root = cur
     fc = A.demand_forecast(spark, root).toPandas()
