@@ -1,4 +1,4 @@
-"""Jobs over the text tables of a folder: documents, labels and benchmark."""
+"""Jobs over the text tables of a folder: documents, labels, benchmark and embeddings."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from shopflow.llm.repeated_sentences import remove_repeated_sentences
 from shopflow.llm.repeated_substrings import remove_repeated_substrings
 from shopflow.llm.tokens import count_tokens
 from shopflow.llm.toxicity import score_toxicity, train_toxicity_model
+from shopflow.llm.whitening import fit_whitening, identity_error, whiten
 
 MAX_TOKENS = 1024
 
@@ -76,3 +77,17 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the eight strongest components, one row per component."""
+    embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(embeddings, "embedding")
+    whitened = whiten(embeddings, "embedding", model)
+    shares = [] if model is None else model.explained.tolist()
+    error = identity_error(whitened, len(shares))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"))
