@@ -9,6 +9,7 @@ from shopflow.llm.decontamination import find_contamination
 from shopflow.llm.language import identify_languages, train_language_model
 from shopflow.llm.near_duplicates import near_duplicate_groups
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.personal_data import find_personal_data, summarize_spans, train_personal_data_model
 from shopflow.llm.repeated_sentences import remove_repeated_sentences
 from shopflow.llm.repeated_substrings import remove_repeated_substrings
 from shopflow.llm.tokens import count_tokens
@@ -79,6 +80,12 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
 
 
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail or IP addresses, card or phone numbers."""
+    documents = read_table(spark, folder, "documents")
+    return summarize_spans(find_personal_data(documents, train_personal_data_model(documents)))
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable embedding along the eight strongest components, one row per component."""
     embeddings = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
