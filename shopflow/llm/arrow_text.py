@@ -51,14 +51,14 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls up to 16 million of them."""
+    """base**0 .. base**(n-1) modulo 2**64, kept between calls up to 4 million of them."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         size = 1 << max(16, (n - 1).bit_length())
         have = np.ones(1, np.uint64)
         while len(have) < size:
             have = np.concatenate([have, have * np.uint64(pow(base, len(have), 1 << 64))])
-        if size <= 1 << 24:
+        if size <= 1 << 22:
             _powers[base] = have
     return have[:n]
 

@@ -8,7 +8,10 @@ and a text's language is the one with the largest share.
 
 from __future__ import annotations
 
+import functools
 import re
+import sys
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,7 +31,6 @@ STRETCH = 64
 #: Words whose scores a worker remembers.
 REMEMBERED = 600_000
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel(NamedTuple):
@@ -37,6 +39,20 @@ class LanguageModel(NamedTuple):
     transition: np.ndarray
 
 
+@functools.cache
+def _word_pattern() -> re.Pattern:
+    """Letters with the marks that belong to them, such as vowel signs."""
+    kinds = "".join(unicodedata.category(chr(c))[0] for c in range(sys.maxunicode + 1))
+    letters, marks = ("".join(f"\\U{m.start():08x}-\\U{m.end() - 1:08x}" for m in re.finditer(f"{kind}+", kinds))
+                      for kind in "LM")
+    return re.compile(f"[{letters}][{letters}{marks}]*")
+
+
+def words_of(text: str) -> list[str]:
+    """Words of a text in lower case; only letters make a word."""
+    return _word_pattern().findall(text.lower())
+
+
 def word_features(word: str) -> list[int]:
     """Hashed features of a lower-case word, over its UTF-8 bytes; 0 stands for none."""
     data = word.encode()
@@ -91,7 +107,7 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
-                all_words = _WORD.findall(text.lower())
+                all_words = words_of(text)
                 start = zlib.crc32(text.encode()) % max(1, len(all_words) - words + 1)
                 found.append(all_words[start:start + words])
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.list_(pa.string()))],
@@ -161,7 +177,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             shares, counts, sizes = [], [], []
             for at in range(0, batch.num_rows, 500):
-                texts = [_WORD.findall((t.as_py() or "").lower()) for t in batch.column("text")[at:at + 500]]
+                texts = [words_of(t.as_py() or "") for t in batch.column("text")[at:at + 500]]
                 if len(number) > REMEMBERED:
                     number.clear()
                 new = list({w for words in texts for w in words if w not in number})

@@ -136,7 +136,7 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
             for part in slices(batch):
                 data, offsets = utf8(part.column("text"))
                 key, text, first, last = anchors(data, offsets, length)
-                known = [np.frombuffer(b"".join(k or []), np.uint64) for k in part.column("keys").to_pylist()]
+                known = [np.frombuffer(k or b"", np.uint64) for k in part.column("keys").to_pylist()]
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
                 chosen = np.concatenate([a + np.flatnonzero(np.isin(key[a:b], k))
                                          for a, b, k in zip(cuts[:-1], cuts[1:], known)] or [cuts[:0]]).astype(np.int64)

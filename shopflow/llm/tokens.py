@@ -76,12 +76,14 @@ class PieceIds(dict):
                                            self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         self.model = self.tokenizer.model
         self.pieces = kept_pieces if spaces else word_pieces
+        #: Whether capitals are symbols of their own; a tokenizer that drops white space drops case too.
+        self.cased = spaces
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha() and _is_latin(piece):
+        if piece.isalpha() and _is_latin(piece) and (self.cased or piece == piece.lower()):
             # Such a piece is one input of the model; its bytes stand for themselves there.
             ids = array("I", [t.id for t in self.model.tokenize(piece.encode().decode("latin-1").translate(_AS_BYTES))]
                         ).tobytes()

@@ -15,13 +15,14 @@ from corpus_pipeline import keep_known_languages
 from shopflow.llm import chat, near_duplicates, packing
 from shopflow.llm.decontamination import find_contamination
 from shopflow.llm.fingerprints import PrefixHashes, compare_texts
-from shopflow.llm.language import identify_languages, train_language_model
+from shopflow.llm.language import identify_languages, train_language_model, words_of
 from shopflow.llm.near_duplicates import near_duplicate_groups
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.repeated_sentences import remove_repeated_sentences
 from shopflow.llm.repeated_substrings import remove_repeated_substrings
+from shopflow.llm.shared_keys import shared_keys
 from shopflow.llm.suffix_sort import suffix_array
-from shopflow.llm.tokens import count_tokens, tokenizer_json
+from shopflow.llm.tokens import PieceIds, count_tokens, tokenizer_json
 from shopflow.llm.toxicity import score_toxicity, train_toxicity_model
 
 SCHEMA = "doc_id long, text string, keys string, n_removed string"
@@ -150,16 +151,56 @@ def test_passages_that_start_and_end_within_sentences(spark):
         return [w + "." * (rng.random() < 0.06) for w in words(rng, n, 10 ** 9)]
 
     passages = [own(50 + k % 40) for k in range(200)] + [["na"] * 296, ["ha", "he"] * 60]
-    frame = spark.createDataFrame([
-        (1000 * copy + k, " ".join(own(rng.randrange(30)) + p + own(rng.randrange(30))), "k", "")
-        for k, p in enumerate(passages) for copy in range(2)], SCHEMA)
+    texts = {1000 * copy + k: own(rng.randrange(30)) + p + own(rng.randrange(30))
+             for k, p in enumerate(passages) for copy in range(2)}
+    frame = spark.createDataFrame([(i, " ".join(t), "k", "") for i, t in texts.items()], SCHEMA)
     left = {r.doc_id: r.text.split() for r in remove_repeated_sentences(frame).collect()}
     for k, p in enumerate(passages[:200]):
         assert set(p) <= set(left[k])
-        assert not set(p[15:-15]) & set(left[1000 + k])
+        # From the first sentence that starts behind 15 words to the last that ends 15 words before the end.
+        ends = [i + 1 for i, w in enumerate(p[:-15]) if w.endswith(".") and i >= 14]
+        inner = p[ends[0]:ends[-1]] if len(ends) > 1 else []
+        assert not set(inner) & set(left[1000 + k])
+        assert len(left[1000 + k]) < len(texts[1000 + k])
     assert left[1200].count("na") <= 30 and left[1201].count("ha") <= 15
 
 
+def test_sentences_go_as_a_whole(spark):
+    """A sentence that is repeated in part stays complete beside whole ones that go."""
+    rng = random.Random(12)
+    shared = [" ".join(words(rng, 20, 10 ** 9)) + "." for _ in range(4)]
+    first = " ".join(shared)
+    second = "A start that is new, but " + first + " " + " ".join(shared[0].split()[:12]) + " goes on in its own way."
+    frame = spark.createDataFrame([(1, first, "k", ""), (2, second, "k", "")], SCHEMA)
+    rows = {r.doc_id: r for r in remove_repeated_sentences(frame).collect()}
+    assert rows[1].text == first and rows[1].n_sentences == 4 and rows[1].n_removed == 0
+    assert rows[2].text == second.replace(" ".join(shared[1:]) + " ", "")
+    assert (rows[2].n_sentences, rows[2].n_removed) == (5, 3)
+
+
+def test_shared_keys_are_sent_once_per_pair_of_partitions(spark):
+    """However many documents share keys, rows between the steps follow the partitions alone."""
+    documents = spark.range(3000).selectExpr("id as doc_id", "repeat(concat('w', id % 7, ' '), 30) as text")
+
+    def extract(data, offsets):
+        return np.repeat(np.arange(40, dtype=np.uint64), len(offsets) - 1), np.tile(np.arange(len(offsets) - 1), 40)
+
+    found = shared_keys(documents, extract, earlier_only=True)
+    assert {r.doc_id: len(r.keys) for r in found.collect()} == {i: 320 for i in range(1, 3000)}
+
+
+def test_ids_of_capitals_beside_other_scripts():
+    """Lower case comes before the split into pieces, whatever characters stand nearby (made-up texts)."""
+    tokenizer = tokenizer_json("word_bpe_49k.json")
+    ids, plain = PieceIds(tokenizer, spaces=False), Tokenizer.from_str(tokenizer)
+    rng = random.Random(4)
+    texts = ["Hello — World", "It\u2019s ÉTÉ \U0001F600 Now", "İstanbul ẞ ǅ Ω"]
+    texts += ["".join(rng.choice("ABcdÉéßİı—’\U0001F600 .'1") for _ in range(12)) for _ in range(3000)]
+    for text in texts:
+        expected = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert ids.ids(text) == expected, text
+
+
 def test_contamination(spark, rows, documents):
     items = [(1, " ".join(rows[0][1].split()[3:20])), (2, rows[30][1]), (3, "Zwei, drei"), (4, None), (5, "!?"), (2, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -289,6 +330,11 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
     assert all(0 <= r.score <= 1 for r in score_toxicity(frame, nothing).collect())
 
 
+def test_words_of_other_scripts():
+    assert words_of("½ ² ١٢ _ 7") == []
+    assert words_of("हिन्दी भाषा 1x2y ภาษาไทย l’été") == ["हिन्दी", "भाषा", "x", "y", "ภาษาไทย", "l", "été"]
+
+
 def test_documents_that_name_no_language(spark):
     frame = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)],
                                   "doc_id long, text string, lang string")
