@@ -75,19 +75,24 @@ def _induce(text: np.ndarray, rises: np.ndarray, seeds: np.ndarray) -> np.ndarra
 
 
 def _double(text: np.ndarray) -> np.ndarray:
-    """Sort suffixes by ranks of spans that double in length until no two are equal."""
-    rank, step = text, 1
+    """Sort suffixes by ranks of spans that double in length; only suffixes that are still equal are sorted again."""
+    n, step = len(text), 1
+    order = np.argsort(text, kind="stable")
+    key, slots, rank = text[order], np.arange(n), np.empty(n, np.int64)
     while True:
-        ahead = np.zeros(len(text), np.int64)
-        ahead[:-step] = rank[step:] + 1
-        key = rank.astype(np.int64) * (len(text) + 1) + ahead
-        order = np.argsort(key)
-        ranked = key[order]
-        new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        if new[-1] == len(text) - 1:
+        # A rank is the first place of all suffixes that are equal so far.
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        first = np.flatnonzero(new)
+        sizes = np.diff(np.append(first, len(key)))
+        rank[order[slots]] = np.repeat(slots[first], sizes)
+        slots = slots[np.repeat(sizes > 1, sizes)]
+        if not len(slots):
             return order
-        rank = np.empty(len(text), np.int64)
-        rank[order] = new
+        items = order[slots]
+        ahead = np.where(items + step < n, rank[np.minimum(items + step, n - 1)] + 1, 0)
+        key = rank[items] * (n + 1) + ahead
+        again = np.argsort(key)
+        order[slots], key = items[again], key[again]
         step *= 2
 
 
