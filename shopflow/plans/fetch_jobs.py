@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopflow.session import dataset_dir, ship_package
+from shopflow.session import cut_lineage, dataset_dir, ship_package
 from shopflow.sources import fetch as FE
 from shopflow.sources.curated import path_exists
 from shopflow.sources.landing import land_bodies
@@ -36,14 +36,13 @@ def write_by_run(df: DataFrame, path: str, cluster: bool = False, runs: DataFram
     ``cluster`` first gathers each run's rows into one task (one file per
     run), for outputs whose runs are small, such as logs and markers.
     ``runs`` (column ``run_id``) names every run that ``df`` speaks for: one
-    that has stored rows but none in ``df`` any more is emptied."""
+    that has stored rows but none in ``df`` any more is emptied, by a row
+    without values that takes their place and that ``read_by_run`` leaves out."""
     spark = df.sparkSession
     if runs is not None and path_exists(spark, path):
         emptied = (read_by_run(spark, path, df.schema).select("run_id").distinct()
                    .join(runs, "run_id", "left_semi").join(df.select("run_id"), "run_id", "left_anti"))
-        nothing = spark.createDataFrame([], df.drop("run_id").schema)
-        for row in emptied.toLocalIterator():
-            nothing.write.mode("overwrite").parquet(f"{path}/run_id={row.run_id}")
+        df = df.unionByName(cut_lineage(emptied), allowMissingColumns=True)
     if cluster:
         df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "run_id")
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -51,10 +50,13 @@ def write_by_run(df: DataFrame, path: str, cluster: bool = False, runs: DataFram
 
 
 def read_by_run(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What ``write_by_run`` stored; empty, with the same columns, if no run had any rows."""
+    """What ``write_by_run`` stored; empty, with the same columns, if no run had any rows.
+
+    The first column beside ``run_id`` is a key, which is never NULL."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    key = next(name for name in schema.names if name != "run_id")
+    return spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull()).select(*schema.names)
 
 
 def store_snapshot(results: DataFrame, out: str, run_ts) -> DataFrame:
@@ -110,16 +112,17 @@ def land_raw(spark: SparkSession, root: str) -> DataFrame:
     """Land every winning body under ``run_id=<id>/<file_name>`` and report
     the outcome of every successful attempt."""
     ship_package(spark)
-    status = FE.landing_status(_attempts(spark, root))
+    att = _attempts(spark, root)
     landing = f"{dataset_dir(spark, root, 'land_raw')}/landing"
-    land_bodies(status.where(F.col("status") == "landed"), landing).write.format("noop").mode("overwrite").save()
-    return FE.land_raw_report(status)
+    land_bodies(FE.landing_status(att).where(F.col("status") == "landed"), landing) \
+        .write.format("noop").mode("overwrite").save()
+    return FE.land_raw_report(FE.landing_outcomes(att))
 
 
 def extraction_log(spark: SparkSession, root: str) -> DataFrame:
     """Write the run log partitioned by ``run_id`` and return it."""
     out = dataset_dir(spark, root, "extraction_log")
-    log = FE.extraction_log(FE.landing_status(_attempts(spark, root)), f"{out}/landing")
+    log = FE.extraction_log(FE.landing_outcomes(_attempts(spark, root)), f"{out}/landing")
     write_by_run(log, f"{out}/log", cluster=True)
     return read_by_run(spark, f"{out}/log", log.schema)
 
@@ -138,9 +141,9 @@ def run_fetch(spark: SparkSession, root: str, out: str) -> DataFrame:
     """``fetch_run`` writing below ``out``."""
     ship_package(spark)
     att = _attempts(spark, root)
-    status = FE.landing_status(att)
-    land_bodies(status.where(F.col("status") == "landed"), f"{out}/landing") \
+    land_bodies(FE.landing_status(att).where(F.col("status") == "landed"), f"{out}/landing") \
         .write.format("noop").mode("overwrite").save()
+    status = FE.landing_outcomes(att)
     write_by_run(FE.extraction_log(status, f"{out}/landing"), f"{out}/log", cluster=True)
     summary = FE.fetch_summary(att)
     write_by_run(summary, f"{out}/completed", cluster=True)

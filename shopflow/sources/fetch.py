@@ -23,15 +23,20 @@ INVALID_NAMES = ("", ".", "..")
 
 
 def attempts(fetch_results: DataFrame) -> DataFrame:
-    """Distinct attempts of the counted runs, with ``run_id``.
+    """Distinct attempts of the counted runs, with ``run_id`` and what is known
+    of each body: ``has_body``, ``n_bytes`` and ``sha256``.
 
     A run whose id is shared with a later ``run_ts`` was replaced by that
-    rerun and is dropped.  Runs are small (a handful of sources), so the
-    per-run window is cheap and well spread.
+    rerun and is dropped.  Rows that share ``run_ts`` and ``source_order`` are
+    copies.  Bodies are described where they are read, so results that do not
+    return them do not shuffle them.
     """
-    rows = fetch_results.distinct().withColumn("run_id", run_id("run_ts"))
-    latest = F.max("run_ts").over(Window.partitionBy("run_id"))
-    return rows.withColumn("_latest", latest).where(F.col("run_ts") == F.col("_latest")).drop("_latest")
+    body = F.coalesce("body", F.lit(b"").cast("binary"))
+    rows = fetch_results.withColumns({
+        "run_id": run_id("run_ts"), "has_body": F.col("body").isNotNull(),
+        "n_bytes": F.length(body).cast("bigint"), "sha256": F.sha2(body, 256)})
+    latest = rows.groupBy("run_id").agg(F.max("run_ts").alias("run_ts"))
+    return rows.dropDuplicates(["run_ts", "source_order"]).join(latest, ["run_id", "run_ts"], "left_semi")
 
 
 def source_manifest(att: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def classify_fetch_errors(att: DataFrame) -> DataFrame:
            .when(err.startswith("HTTP error: "), F.lit("http")).otherwise(F.lit("unexpected")))
     return att.select("run_id", "source_order", "status_code", is_success().alias("ok"),
                       cls.alias("error_class"), err.alias("error"),
-                      (F.col("body").isNotNull() & is_success()).alias("has_body"))
+                      (F.col("has_body") & is_success()).alias("has_body"))
 
 
 def route_fetch_results(att: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ def snapshot_rows(att: DataFrame) -> DataFrame:
                       "transport_error", "elapsed_ms")
 
 
-def landing_status(att: DataFrame) -> DataFrame:
+def landing_outcomes(att: DataFrame) -> DataFrame:
     """Outcome of every counted attempt for landing.
 
     'failed' for failed fetches; for successes 'invalid_name' when the name
@@ -110,17 +115,24 @@ def landing_status(att: DataFrame) -> DataFrame:
     run's successes with the same name is 'landed' and the others are
     'superseded'.  ``n_bytes`` and ``sha256`` describe the body of a success.
     """
-    fname = file_name("url")
     ok = is_success()
-    valid = ok & ~fname.isin(*INVALID_NAMES)
-    winner = F.max(F.when(valid, F.col("source_order"))).over(Window.partitionBy("run_id", fname))
-    status = (F.when(~ok, "failed").when(~valid, "invalid_name")
-              .when(F.col("source_order") == winner, "landed").otherwise("superseded"))
-    return att.select(
-        "run_id", "run_ts", "source_order", "url", fname.alias("file_name"), status.alias("status"),
-        F.when(ok, F.coalesce(F.length("body"), F.lit(0))).cast("bigint").alias("n_bytes"),
-        F.when(ok, F.sha2(F.coalesce(F.col("body"), F.lit(b"").cast("binary")), 256)).alias("sha256"),
-        "body", "elapsed_ms")
+    described = att.select(
+        "run_id", "run_ts", "source_order", "url", file_name("url").alias("file_name"), ok.alias("ok"),
+        F.when(ok, F.col("n_bytes")).alias("n_bytes"), F.when(ok, F.col("sha256")).alias("sha256"), "elapsed_ms")
+    return with_landing_status(described)
+
+
+def with_landing_status(read: DataFrame) -> DataFrame:
+    """Replace ``ok`` (whether a source was read) by the landing ``status``."""
+    valid = F.col("ok") & ~F.col("file_name").isin(*INVALID_NAMES)
+    winner = F.max(F.when(valid, F.col("source_order"))).over(Window.partitionBy("run_id", "file_name"))
+    return read.withColumn("status", F.when(~F.col("ok"), "failed").when(~valid, "invalid_name")
+                           .when(F.col("source_order") == winner, "landed").otherwise("superseded")).drop("ok")
+
+
+def landing_status(att: DataFrame) -> DataFrame:
+    """``landing_outcomes`` with the bodies, which are shuffled once, by run and source."""
+    return landing_outcomes(att).join(att.select("run_ts", "source_order", "body"), ["run_ts", "source_order"])
 
 
 def land_raw_report(status: DataFrame) -> DataFrame:
@@ -175,6 +187,17 @@ def extraction_log(status: DataFrame, destination: str) -> DataFrame:
     return start.unionByName(dest).unionByName(per_source).unionByName(totals)
 
 
+def fatal_log(runs: DataFrame, error: BaseException, destination: str) -> DataFrame:
+    """Run log of runs (``run_id, run_ts``) that an error ended: start, destination and the error."""
+    ended = runs.select("run_id", "run_ts", F.lit(0).alias("source_order"), F.lit("").alias("url"),
+                        F.lit("").alias("file_name"), F.lit("failed").alias("status"), F.lit(0).alias("elapsed_ms"))
+    return extraction_log(ended, destination).where("step <> 2").withColumns({
+        "level": F.when(F.col("step") == 3, "ERROR").otherwise(F.col("level")),
+        "event": F.when(F.col("step") == 3, "fatal").otherwise(F.col("event")),
+        "message": F.when(F.col("step") == 3, F.lit(f"run ended by {type(error).__name__}: {error}"[:2000]))
+        .otherwise(F.col("message"))})
+
+
 def fetch_latency_by_host(fetch_results: DataFrame) -> DataFrame:
     """Attempts, failures, failure rate and nearest-rank p50/p95 response
     times per source host, over all distinct attempts (reruns included).
@@ -183,7 +206,8 @@ def fetch_latency_by_host(fetch_results: DataFrame) -> DataFrame:
     which the timeout bounds, so a host with most of the traffic still
     aggregates in bounded memory.
     """
-    rows = fetch_results.distinct().select(url_host("url").alias("host"), "status_code", "elapsed_ms")
+    rows = fetch_results.dropDuplicates(["run_ts", "source_order"]).select(
+        url_host("url").alias("host"), "status_code", "elapsed_ms")
     return (rows.groupBy("host")
             .agg(F.count(F.lit(1)).alias("attempts"),
                  F.count_if(~is_success()).alias("failures"),

@@ -26,11 +26,16 @@ LANDED_SCHEMA = StructType([
 ])
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
+    """File system and path of a URI, or of a local path."""
     from pyarrow import fs as pafs
 
     if "://" in root:
-        return pafs.FileSystem.from_uri(root)
+        # Only scheme and host choose the file system; '#', '?' and '%' are ordinary in names.
+        scheme, _, rest = root.partition("://")
+        host, _, path = rest.partition("/")
+        found, base = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
+        return found, f"{base.rstrip('/')}/{path}"
     return pafs.LocalFileSystem(), root
 
 
@@ -40,7 +45,7 @@ def landed_path(root: str, run: str, name: str) -> str:
 
 def _write_partition(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         made: set[str] = set()
         for pdf in batches:
             out = []

@@ -46,7 +46,7 @@ class FetchOutcome:
     elapsed_ms: int
 
 
-class _NoRedirect(urllib.request.HTTPRedirectHandler):
+class NoRedirect(urllib.request.HTTPRedirectHandler):
     def redirect_request(self, req, fp, code, msg, headers, newurl):
         return None
 
@@ -56,7 +56,7 @@ class HttpTransport:
     their 3xx status instead of being followed."""
 
     def fetch(self, url: str, timeout: float, context: dict | None = None) -> FetchOutcome:
-        opener = urllib.request.build_opener(_NoRedirect)
+        opener = urllib.request.build_opener(NoRedirect)
         start = time.monotonic()
 
         def elapsed() -> int:
@@ -66,7 +66,10 @@ class HttpTransport:
             with opener.open(url, timeout=timeout) as resp:
                 return FetchOutcome(resp.status, resp.read(), None, None, elapsed())
         except urllib.error.HTTPError as e:
-            body = e.read() if e.fp is not None else b""
+            try:
+                body = e.read() if e.fp is not None else b""
+            except Exception:  # the status stands, whatever became of the rest of the answer
+                body = b""
             return FetchOutcome(e.code, body, None, None, elapsed())
         except (socket.timeout, TimeoutError) as e:
             return FetchOutcome(None, None, "timeout", str(e), elapsed())
