@@ -129,21 +129,23 @@ def customer_first_store(sales: DataFrame) -> DataFrame:
     (earliest ``sale_ts``, then smallest ``order_id``).
 
     Lines are first reduced to one row per customer and order.  A line may
-    miss its channel; the order's channel is the known channel of its lines,
-    'unknown' only when no line has one.
+    miss its channel; the order's channel is the known one with the smallest
+    ``line_no`` of all its lines, whoever they are sold to, and 'unknown' only
+    when no line has one.
     """
     key = channel_key("channel")
+    channels = (sales.where(key != "unknown").groupBy(F.col("order_id").alias("first_order_id"))
+                .agg(F.min_by(key, "line_no").alias("channel")))
     orders = (sales.where(F.col("customer_id").isNotNull())
               .groupBy("customer_id", "order_id")
-              .agg(F.min(F.struct("sale_ts", "line_no", "store_id")).alias("l"),
-                   F.min(F.when(key != "unknown", key)).alias("ch")))
+              .agg(F.min(F.struct("sale_ts", "line_no", "store_id")).alias("l")))
     first = orders.groupBy("customer_id").agg(
         F.min(F.struct(F.col("l.sale_ts").alias("sale_ts"), "order_id",
-                       F.col("l.store_id").alias("store_id"), "ch")).alias("f"))
-    return first.select("customer_id", F.col("f.order_id").alias("first_order_id"),
-                        F.col("f.store_id").alias("first_store_id"),
-                        F.col("f.sale_ts").alias("first_sale"),
-                        F.coalesce(F.col("f.ch"), F.lit("unknown")).alias("first_channel"))
+                       F.col("l.store_id").alias("store_id"))).alias("f"))
+    return (first.withColumn("first_order_id", F.col("f.order_id")).join(channels, "first_order_id", "left")
+            .select("customer_id", "first_order_id", F.col("f.store_id").alias("first_store_id"),
+                    F.col("f.sale_ts").alias("first_sale"),
+                    F.coalesce("channel", F.lit("unknown")).alias("first_channel")))
 
 
 def customer_scd2_history(dim_customer: DataFrame) -> DataFrame:

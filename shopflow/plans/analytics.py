@@ -14,6 +14,7 @@ from shopflow.operators import approx as AP
 from shopflow.operators import baskets as B
 from shopflow.operators import current as C
 from shopflow.operators import customers as CU
+from shopflow.operators import history as H
 from shopflow.operators import kpis as K
 from shopflow.operators import models as MD
 from shopflow.operators import products as P
@@ -106,6 +107,18 @@ def customer_first_store(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_first_store(sales(spark, root))
 
 
+def segment_revenue_at_sale(spark: SparkSession, root: str) -> DataFrame:
+    return H.segment_revenue_at_sale(sales(spark, root), read_table(spark, root, "dim_customer"))
+
+
+def report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return H.report_restatements(read_table(spark, root, "fact_sales"))
+
+
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return H.revenue_change_drivers(sales(spark, root), categories(spark, root))
+
+
 def customer_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
     return CU.customer_identity_resolution(customers(spark, root))
 
