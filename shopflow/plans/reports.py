@@ -17,6 +17,7 @@ from shopflow.operators import returns as R
 from shopflow.operators import trends as T
 from shopflow.plans.analytics import categories, returns, sales
 from shopflow.session import cut_lineage, dataset_dir
+from shopflow.sources.tables import read_table
 
 
 def chart_series(spark: SparkSession, root: str) -> DataFrame:
@@ -51,12 +52,16 @@ def chart_data_run(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def write_daily_report(kpis: DataFrame, report_day, out: str) -> DataFrame:
+def write_daily_report(kpis: DataFrame, report_day, out: str, first_day=None) -> DataFrame:
     """Write the report rows and the email of ``report_day`` into the
     ``day=<date>`` partitions of the report and outbox tables (replacing an
-    earlier run for that day) and return the day's report rows."""
+    earlier run for that day) and return the day's report rows.  ``first_day``
+    is the first with any data: it has no day before to compare with."""
     day = F.lit(report_day).cast("date")
-    rows = RP.daily_report(kpis, start=F.date_sub(day, 1), end=day).where(F.col("day") == day)
+    start = F.date_sub(day, 1)
+    if first_day is not None:
+        start = F.greatest(start, F.least(day, F.lit(first_day).cast("date")))
+    rows = RP.daily_report(kpis, start=start, end=day).where(F.col("day") == day)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out}/report"))
     summary = RP.report_summaries(RP.fill_calendar(kpis, start=day, end=day))
@@ -70,10 +75,12 @@ def daily_report_run(spark: SparkSession, root: str, report_day: dt.date | str |
     """The daily report job: KPIs of the report day (by default the latest
     sale day) beside the day before, written with the day's email."""
     s = sales(spark, root)
-    if report_day is None:
-        report_day = s.agg(F.max(F.to_date("sale_ts"))).first()[0]
+    first_sale, last_sale = s.agg(F.min(F.to_date("sale_ts")), F.max(F.to_date("sale_ts"))).first()
+    first_return = read_table(spark, root, "fact_returns").agg(F.min(F.to_date("return_ts"))).first()[0]
+    report_day = report_day or last_sale
     day = F.lit(report_day).cast("date")
     window_sales = s.where(F.to_date("sale_ts").between(F.date_sub(day, 1), day))
     rets = returns(spark, root).where(F.to_date("return_ts").between(F.date_sub(day, 1), day))
     kpis = K.daily_kpis(window_sales, rets)
-    return write_daily_report(kpis, report_day, dataset_dir(spark, root, "daily_report"))
+    first = min((d for d in (first_sale, first_return) if d), default=None)
+    return write_daily_report(kpis, report_day, dataset_dir(spark, root, "daily_report"), first)

@@ -51,7 +51,16 @@ def stream_store_daily_revenue(spark: SparkSession, root: str, source: str | Non
     d = _dir(spark, root, "store_daily_revenue", out)
     FD.run_until_drained(_feed(spark, root, "fact_sales", source, files_per_trigger), f"{d}/checkpoint",
                          batch_fn=FD.store_daily_revenue_updater(f"{d}/lines", f"{d}/result"))
-    return spark.read.parquet(f"{d}/result").select("store_id", "sale_date", "n_orders", "units", "revenue")
+    return FD.read_periods(spark, f"{d}/result", ["store_id", "sale_date", "n_orders", "units", "revenue"], "sale_date")
+
+
+def stream_channel_mix(spark: SparkSession, root: str, source: str | None = None,
+                       out: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Each channel's share of its month, kept current from the sales feed."""
+    d = _dir(spark, root, "channel_mix", out)
+    FD.run_until_drained(_feed(spark, root, "fact_sales", source, files_per_trigger), f"{d}/checkpoint",
+                         batch_fn=FD.channel_mix_updater(f"{d}/lines", f"{d}/result"))
+    return FD.read_periods(spark, f"{d}/result", ["period", "channel_key", "n_orders", "revenue", "share"], "channel_key")
 
 
 def stream_returns_daily(spark: SparkSession, root: str, source: str | None = None,
@@ -59,7 +68,7 @@ def stream_returns_daily(spark: SparkSession, root: str, source: str | None = No
     d = _dir(spark, root, "returns_daily", out)
     FD.run_until_drained(_feed(spark, root, "fact_returns", source, files_per_trigger), f"{d}/checkpoint",
                          batch_fn=FD.returns_daily_updater(f"{d}/returns", f"{d}/result"))
-    return spark.read.parquet(f"{d}/result").select("return_date", "n_returns", "returned_units", "refunds")
+    return FD.read_periods(spark, f"{d}/result", ["return_date", "n_returns", "returned_units", "refunds"], "return_date")
 
 
 def incremental_report(spark: SparkSession, root: str, sales_source: str | None = None,
@@ -74,9 +83,9 @@ def incremental_report(spark: SparkSession, root: str, sales_source: str | None
     FD.run_until_drained(_feed(spark, root, "fact_returns", returns_source, files_per_trigger),
                          f"{d}/checkpoint_returns",
                          batch_fn=FD.daily_kpis_updater("returns", sales_t, returns_t, result))
-    return spark.read.parquet(result).select(
+    return FD.read_periods(spark, result, [
         "day", "n_orders", "n_customers", "units", "revenue", "avg_order_value", "returned_units",
-        "refunds", "net_revenue", "return_rate")
+        "refunds", "net_revenue", "return_rate"], "n_orders")
 
 
 def incremental_migrate(spark: SparkSession, root: str, source: str | None = None,

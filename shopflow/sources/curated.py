@@ -11,7 +11,7 @@ Without a transactional table format the merge rewrites whole partitions:
 4. the merged rows are checkpointed to the shared checkpoint folder, which
    cuts the read of the table out of the lineage, and written back with
    dynamic partition overwrite, so untouched partitions are never read or
-   rewritten.
+   rewritten; a partition that its last key has left is emptied.
 
 Applying a batch twice, or batches in any order, gives the same table.
 """
@@ -69,8 +69,9 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
         touched = touched.union(moved)
     touched = touched.distinct()
     old = stored.join(touched, part_col, "left_semi").select(*cols).withColumn("_src", F.lit(0))
-    merged = _latest(old.unionByName(incoming.select(*cols).withColumn("_src", F.lit(1))), keys, version)
-    write_partitions(cut_lineage(merged), path, part_col)
+    merged = cut_lineage(_latest(old.unionByName(incoming.select(*cols).withColumn("_src", F.lit(1))), keys, version))
+    # One value per partition folder, such as a month.
+    replace_partitions(spark, merged, path, part_col, {str(r[0]) for r in touched.collect()})
 
 
 def read_curated(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -12,13 +12,12 @@ Two patterns are used:
   each micro-batch that the stored table does not have yet; only the months
   of its load times are read back.  Files may arrive in any order, however
   late, and a micro-batch replayed after a failure adds nothing twice;
-* stateful reports (revenue per store and day, daily returns, daily KPIs,
-  incremental migration) use ``foreachBatch``: each micro-batch is merged
-  into a curated table, and only the months (or runs) it touched are read
-  back, recomputed and overwritten; result tables are partitioned by month
-  so a late row rewrites one small partition.  These writes are idempotent
-  partition overwrites, so a micro-batch replayed after a failure changes
-  nothing.
+* stateful reports (revenue per store and day, channel mix, daily returns,
+  daily KPIs, incremental migration) use ``foreachBatch``: each micro-batch is
+  merged into a curated table, and only the days, months or runs it touched
+  are read back, recomputed and overwritten.  What a batch touches is noted
+  before the merge, so a micro-batch replayed after a failure at any point
+  gives the same tables.
 """
 
 from __future__ import annotations
@@ -96,85 +95,116 @@ def stream_late_sales(feed: DataFrame, table: str, checkpoint: str, late_hours:
     return late.select("order_id", "line_no", "loaded_at", "sale_ts", "store_id", delay.alias("delay_hours"))
 
 
-def _touched_dates(batch: DataFrame, stored_path: str, keys: list[str], ts_col: str) -> DataFrame:
-    """Dates of the batch rows and of stored versions of the batch keys."""
-    dates = batch.select(F.to_date(ts_col).alias("d"))
+def _touched_days(batch: DataFrame, epoch_id: int, stored_path: str, keys: list[str], ts_col: str,
+                  noted: str) -> DataFrame:
+    """Days (``d``) of the batch rows and of stored versions of the batch keys.
+
+    They are noted on storage before anything is merged.  If the micro-batch is
+    replayed after a failure, the stored versions may already be the new ones;
+    the note still names the days that the old ones were on."""
     spark = batch.sparkSession
+    days = batch.select(F.to_date(ts_col).alias("d"))
     if path_exists(spark, stored_path):
-        old = (spark.read.parquet(stored_path).join(batch.select(*keys), keys, "left_semi")
-               .select(F.to_date(ts_col).alias("d")))
-        dates = dates.union(old)
-    return cut_lineage(dates.distinct())
+        days = days.union(spark.read.parquet(stored_path).join(batch.select(*keys), keys, "left_semi")
+                          .select(F.to_date(ts_col).alias("d")))
+    if path_exists(spark, noted):
+        days = days.union(spark.read.schema("d date, epoch long").parquet(noted).where(F.col("epoch") == epoch_id)
+                          .select("d"))
+    days = cut_lineage(days.where(F.col("d").isNotNull()).distinct())
+    days.withColumn("epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(noted)
+    return days
 
 
-def _rows_in_months(spark: SparkSession, table: str, dates: DataFrame, month_col: str) -> DataFrame:
-    """Stored rows of the month partitions the touched ``dates`` fall in;
-    the partition filter prunes every other month."""
-    months = dates.select(F.trunc("d", "month").alias(month_col)).distinct()
-    return spark.read.parquet(table).join(months, month_col, "left_semi")
+def _months(days: DataFrame, name: str) -> DataFrame:
+    return days.select(F.trunc("d", "month").alias(name)).distinct()
 
 
-def store_daily_revenue_updater(sales_table: str, result: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch step: merge the batch into the current sale lines and
-    rewrite the per-store daily revenue of every month it touched (results
-    are partitioned by month, so a month is rewritten whole)."""
+def _rows_of_periods(spark: SparkSession, table: str, days: DataFrame, month_col: str,
+                     ts_col: str | None = None) -> DataFrame:
+    """Stored rows of the months that ``days`` fall in, or with ``ts_col`` of these days alone; other month
+    partitions are pruned."""
+    rows = spark.read.parquet(table).join(_months(days, month_col), month_col, "left_semi")
+    return rows.join(days, F.to_date(ts_col) == F.col("d"), "left_semi") if ts_col else rows
+
+
+def _replace_periods(result: DataFrame, periods: DataFrame, path: str, period: str) -> None:
+    """Overwrite the partitions of all ``periods``; one that has no result any more gets a row without values."""
+    write_partitions(periods.join(result, period, "left").select(*result.columns), path, period, cluster=True)
+
+
+def read_periods(spark: SparkSession, path: str, columns: list[str], present: str) -> DataFrame:
+    """Stored results; ``present`` is a column that every real row has."""
+    return spark.read.parquet(path).where(F.col(present).isNotNull()).select(*columns)
+
+
+#: From the session and the touched days: bring the results of these days up to date.
+Refresh = Callable[[SparkSession, DataFrame], None]
+
+
+def _updater(table: str, keys: list[str], ts_col: str, merge: Callable[[SparkSession, str, DataFrame], None],
+             noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+    """foreachBatch step: merge the batch into ``table``, then refresh the results of every day it touched."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            dates = _touched_dates(batch, sales_table, ["order_id", "line_no"], "sale_ts")
-            merge_sales_batch(spark, sales_table, batch)
-            lines = _rows_in_months(spark, sales_table, dates, "sale_month")
-            agg = (lines.withColumn("sale_date", F.to_date("sale_ts"))
-                   .groupBy("sale_month", "store_id", "sale_date").agg(M.n_orders(), M.units(), M.revenue()))
-            write_partitions(agg, result, "sale_month", cluster=True)
+            days = _touched_days(batch, epoch_id, table, keys, ts_col, noted)
+            merge(batch.sparkSession, table, batch)
+            refresh(batch.sparkSession, days)
         finally:
             batch.unpersist()
     return process
 
 
+def sales_updater(table: str, noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+    return _updater(table, ["order_id", "line_no"], "sale_ts", merge_sales_batch, noted, refresh)
+
+
+def returns_updater(table: str, noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+    return _updater(table, ["return_id"], "return_ts", merge_returns_batch, noted, refresh)
+
+
+def store_daily_revenue_updater(sales_table: str, result: str) -> Callable[[DataFrame, int], None]:
+    """Keep per-store daily revenue current; results are partitioned by month."""
+    def refresh(spark: SparkSession, days: DataFrame) -> None:
+        agg = (_rows_of_periods(spark, sales_table, days, "sale_month").withColumn("sale_date", F.to_date("sale_ts"))
+               .groupBy("sale_month", "store_id", "sale_date").agg(M.n_orders(), M.units(), M.revenue()))
+        _replace_periods(agg, _months(days, "sale_month"), result, "sale_month")
+    return sales_updater(sales_table, f"{result}_touched", refresh)
+
+
+def channel_mix_updater(sales_table: str, result: str) -> Callable[[DataFrame, int], None]:
+    """Keep every channel's share of a month current; results are partitioned by month."""
+    def refresh(spark: SparkSession, days: DataFrame) -> None:
+        mix = K.channel_mix_monthly(_rows_of_periods(spark, sales_table, days, "sale_month"))
+        _replace_periods(mix, _months(days, "period"), result, "period")
+    return sales_updater(sales_table, f"{result}_touched", refresh)
+
+
 def returns_daily_updater(returns_table: str, result: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch step: load the batch into the unique returns and rewrite
-    the daily totals of every month it touched."""
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            dates = _touched_dates(batch, returns_table, ["return_id"], "return_ts")
-            merge_returns_batch(spark, returns_table, batch)
-            rows = _rows_in_months(spark, returns_table, dates, "return_month")
-            agg = (rows.withColumn("return_date", F.to_date("return_ts")).groupBy("return_month", "return_date")
-                   .agg(F.countDistinct("return_id").alias("n_returns"),
-                        F.sum("returned_quantity").cast("bigint").alias("returned_units"),
-                        money(F.sum("refund_amount")).alias("refunds")))
-            write_partitions(agg, result, "return_month", cluster=True)
-        finally:
-            batch.unpersist()
-    return process
+    """Keep the daily totals of unique returns current; results are partitioned by month."""
+    def refresh(spark: SparkSession, days: DataFrame) -> None:
+        agg = (_rows_of_periods(spark, returns_table, days, "return_month")
+               .withColumn("return_date", F.to_date("return_ts")).groupBy("return_month", "return_date")
+               .agg(F.countDistinct("return_id").alias("n_returns"),
+                    F.sum("returned_quantity").cast("bigint").alias("returned_units"),
+                    money(F.sum("refund_amount")).alias("refunds")))
+        _replace_periods(agg, _months(days, "return_month"), result, "return_month")
+    return returns_updater(returns_table, f"{result}_touched", refresh)
 
 
 def daily_kpis_updater(kind: str, sales_table: str, returns_table: str,
                        result: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch step for the sales (``kind='sales'``) or the returns
-    feed: merge the batch, then recompute the daily KPIs of every month it
-    touched from the current sale lines and unique returns."""
-    if kind == "sales":
-        table, keys, ts_col, merge = sales_table, ["order_id", "line_no"], "sale_ts", merge_sales_batch
-    else:
-        table, keys, ts_col, merge = returns_table, ["return_id"], "return_ts", merge_returns_batch
+    """For the sales (``kind='sales'``) or the returns feed: recompute the
+    daily KPIs of the days that a batch touched, from the current sale lines
+    and unique returns.  Results are partitioned by day, so all other days
+    keep their files."""
+    def refresh(spark: SparkSession, days: DataFrame) -> None:
+        sales = (_rows_of_periods(spark, sales_table, days, "sale_month", "sale_ts")
+                 if path_exists(spark, sales_table) else spark.createDataFrame([], SALES_KPI_INPUT))
+        rets = (_rows_of_periods(spark, returns_table, days, "return_month", "return_ts")
+                if path_exists(spark, returns_table) else spark.createDataFrame([], RETURNS_KPI_INPUT))
+        _replace_periods(K.daily_kpis(sales, rets), days.select(F.col("d").alias("day")), result, "day")
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            dates = _touched_dates(batch, table, keys, ts_col)
-            merge(spark, table, batch)
-            sales = (_rows_in_months(spark, sales_table, dates, "sale_month")
-                     if path_exists(spark, sales_table) else spark.createDataFrame([], SALES_KPI_INPUT))
-            rets = (_rows_in_months(spark, returns_table, dates, "return_month")
-                    if path_exists(spark, returns_table) else spark.createDataFrame([], RETURNS_KPI_INPUT))
-            kpis = K.daily_kpis(sales, rets).withColumn("month", F.trunc("day", "month"))
-            write_partitions(kpis, result, "month", cluster=True)
-        finally:
-            batch.unpersist()
-    return process
+    if kind == "sales":
+        return sales_updater(sales_table, f"{result}_touched_sales", refresh)
+    return returns_updater(returns_table, f"{result}_touched_returns", refresh)

@@ -4,6 +4,7 @@ Feeds are written as several Parquet files in load order; jobs are stopped
 after part of the feed and resumed, and batches are applied out of order
 and twice."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -155,3 +156,63 @@ def test_merge_moves_a_key_between_partitions(spark, scratch_dir):
     merge_latest(spark, stable, spark.createDataFrame([(1, 1, "a")], schema), ["k"], "v", "p", True)
     merge_latest(spark, stable, spark.createDataFrame([(1, 2, "a"), (3, 1, "b")], schema), ["k"], "v", "p", True)
     assert sorted((r.k, r.v) for r in spark.read.parquet(stable).collect()) == [(1, 2), (3, 1)]
+
+
+def test_a_key_that_leaves_its_partition_alone_is_found_once(spark, scratch_dir):
+    from shopflow.sources.curated import merge_latest
+
+    table = os.path.join(scratch_dir, "t")
+    schema = "k long, v long, p string"
+    merge_latest(spark, table, spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema), ["k"], "v", "p")
+    merge_latest(spark, table, spark.createDataFrame([(1, 2, "b")], schema), ["k"], "v", "p")
+    assert sorted((r.k, r.v, r.p) for r in spark.read.parquet(table).collect()) == [(1, 2, "b"), (2, 1, "b")]
+
+
+def day_files(result):
+    return {d: sorted(os.listdir(os.path.join(result, d))) for d in os.listdir(result) if d.startswith("day=")}
+
+
+def corrected_sales(spark, root, feed, name):
+    """One sale line delivered again with another day, channel and amount (made up)."""
+    line = C.current_sales(read_table(spark, root, "fact_sales")).orderBy("sale_ts", "order_id", "line_no").limit(1)
+    changed = line.withColumns({"sale_ts": F.col("sale_ts") + F.expr("INTERVAL 40 DAYS"), "channel": F.lit("phone"),
+                                "net_amount": F.lit(1).cast("decimal(14,4)"),
+                                "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 900 DAYS")})
+    part = os.path.join(feed, name)
+    changed.coalesce(1).write.parquet(part + ".made")
+    made = next(f for f in os.listdir(part + ".made") if f.endswith(".parquet"))
+    os.rename(os.path.join(part + ".made", made), part)
+    return line.first()
+
+
+def test_only_touched_days_are_rewritten_and_replays_change_nothing(spark, feeds, monkeypatch):
+    from shopflow.streaming import feeds as FD
+
+    root, base, sales, rets = feeds
+    sdir, rdir, out, mix = (os.path.join(base, n) for n in ("s7", "r7", "o7", "m7"))
+    stage(sales, sdir, 6)
+    stage(rets, rdir, 4)
+    streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out)
+    streams.stream_channel_mix(spark, root, source=sdir, out=mix, files_per_trigger=2)
+    before = day_files(f"{out}/kpis")
+    old = corrected_sales(spark, root, base, "late.parquet")
+    os.link(os.path.join(base, "late.parquet"), os.path.join(sdir, "late.parquet"))
+
+    # The first attempts stop after the merge, before any result is written.
+    with monkeypatch.context() as broken:
+        broken.setattr(FD, "_replace_periods", lambda *args: 1 / 0)
+        for attempt in (lambda: streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out),
+                        lambda: streams.stream_channel_mix(spark, root, source=sdir, out=mix)):
+            with pytest.raises(Exception, match="division by zero"):
+                attempt()
+    kpis = streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out)
+    shares = streams.stream_channel_mix(spark, root, source=sdir, out=mix)
+
+    lines = C.current_sales(spark.read.parquet(sdir))
+    want = K.daily_kpis(lines, C.unique_returns(read_table(spark, root, "fact_returns"))).toPandas()
+    assert_same_rows(kpis.toPandas(), want, list(want.columns))
+    want = K.channel_mix_monthly(lines).toPandas()
+    assert_same_rows(shares.toPandas(), want, list(want.columns))
+    after = day_files(f"{out}/kpis")
+    day = old.sale_ts.date()
+    assert {d for d in after if after[d] != before.get(d)} == {f"day={day}", f"day={day + dt.timedelta(days=40)}"}
