@@ -13,6 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Join keys that rows without one are spread over.
+SPREAD = 1 << 20
+
+
+def join_attributes(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left join on a dimension key, in which rows without a key do not meet in one task.
+
+    They join on a number of their own that no dimension row may match; a hot
+    key of the dimension is left to Spark's splitting of skewed partitions.
+    """
+    missing = F.col(key).isNull()
+    spread = F.when(missing, F.pmod(F.xxhash64(*fact.columns), F.lit(SPREAD))).otherwise(F.col(key))
+    other = dim.withColumnRenamed(key, "_dim_key").withColumn("_known", F.lit(False))
+    joined = fact.withColumns({"_key": spread, "_missing": missing}).join(
+        other, (F.col("_key") == F.col("_dim_key")) & (F.col("_missing") == F.col("_known")), "left")
+    return joined.drop("_key", "_missing", "_dim_key", "_known")
+
+
 def enrich_fact(fact: DataFrame, customers: DataFrame, products: DataFrame,
                 stores: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every row of a fact (sales or returns) with all its columns and the
@@ -20,7 +38,7 @@ def enrich_fact(fact: DataFrame, customers: DataFrame, products: DataFrame,
     where a key is NULL or unknown.  ``customers`` must hold one row per
     customer (the current version)."""
     return (fact
-            .join(customers.select("customer_id", "customer_name", "segment"), "customer_id", "left")
+            .transform(join_attributes, customers.select("customer_id", "customer_name", "segment"), "customer_id")
             .join(products.select("product_id", "product_name", "category"), "product_id", "left")
             .join(stores.select("store_id", "store_name", "region"), "store_id", "left")
             .join(dim_date.select("date_key", "year", "month"), "date_key", "left"))

@@ -22,7 +22,7 @@ from shopflow.functions.columns import month_start
 from shopflow.operators import customers as CU
 from shopflow.operators import quality as Q
 from shopflow.session import cut_lineage, dataset_dir
-from shopflow.sources.curated import merge_latest, read_curated, write_partitions
+from shopflow.sources.curated import merge_latest, read_curated, replace_partitions, write_partitions
 from shopflow.sources.tables import read_table
 
 CUSTOMER_BUCKETS = 16
@@ -106,6 +106,8 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
     checked = cut_lineage(Q.validate_sales(t("fact_sales"), t("dim_product"), t("dim_customer"),
                                            t("dim_store")).withColumn("sale_month", month_start("sale_ts")))
-    write_partitions(checked.where("valid").drop("valid", "reasons"), f"{out}/sales_valid", "sale_month")
-    write_partitions(checked.where(~F.col("valid")), f"{out}/sales_quarantine", "sale_month")
+    months = {str(r[0]) for r in checked.select("sale_month").distinct().collect()}
+    for rows, table in ((checked.where("valid").drop("valid", "reasons"), "sales_valid"),
+                        (checked.where(~F.col("valid")), "sales_quarantine")):
+        replace_partitions(spark, rows, f"{out}/{table}", "sale_month", months)
     return checked.select("order_id", "line_no", "loaded_at", "valid", "reasons")

@@ -47,9 +47,10 @@ def fetch_to_report(spark: SparkSession, root: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], columns)
     sales, rets = migrated_star(spark, f"{base}/migrate", latest)
-    report_day = sales.agg(F.max("sale_date")).first()[0]
+    first_day, report_day = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
     if report_day is None:
         return spark.createDataFrame([], columns)
-    kpis = K.daily_kpis(sales, rets)
-    report = write_daily_report(kpis, report_day, f"{base}/delivered/run_id={latest}")
+    first_return = rets.agg(F.min("return_date")).first()[0]
+    report = write_daily_report(K.daily_kpis(sales, rets), report_day, f"{base}/delivered/run_id={latest}",
+                                min(first_day, first_return or first_day))
     return report.select(F.lit(latest).alias("run_id"), "*")

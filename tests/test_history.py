@@ -4,8 +4,12 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shopflow.operators.changes import snapshot_changes
 from shopflow.operators.history import report_restatements, segment_revenue_at_sale
+from shopflow.operators.models import return_features
+from shopflow.operators.star import join_attributes
 from shopflow.plans.migrate_jobs import parsed_records, snapshot_change_feed, MG
 from shopflow.sources.star_csv import STAR_KEYS
 
@@ -80,3 +84,35 @@ def test_days_without_late_or_corrected_rows_show_no_change(spark):
                                   "order_id long, line_no int, sale_ts timestamp_ntz, net_amount decimal(14,4), loaded_at timestamp_ntz")
     got = {r.day.day: tuple(r)[1:] for r in report_restatements(sales).collect()}
     assert got == {1: (1, 1, 10, 10, 0, 0, 0.0), 2: (1, 2, 10, 13, 5, -2, 0.3), 3: (0, 1, 0, 1, 1, 0, None)}
+
+
+def test_guest_lines_are_spread_over_tasks(spark):
+    """Lines without a customer keep their row, match nobody, and do not meet in one task."""
+    lines = spark.range(4000).selectExpr("id as order_id", "if(id % 4 = 0, id % 50, null) as customer_id")
+    customers = spark.range(50).selectExpr("id as customer_id", "concat('c', id) as customer_name")
+    # Small tables would be broadcast; a hint asks for the join of large ones.
+    joined = join_attributes(lines, customers.hint("shuffle_hash"), "customer_id")
+    assert joined.columns == ["order_id", "customer_id", "customer_name"]
+    found = joined.withColumn("task", F.spark_partition_id())
+    guests = found.where("customer_id is null").groupBy("task").count().collect()
+    assert sum(r["count"] for r in guests) == 3000 and (len(guests) == 1 or max(r["count"] for r in guests) < 1500)
+    assert found.where("customer_name is null").count() == 3000
+    assert found.where("customer_name = concat('c', customer_id)").count() == 1000
+
+
+def test_return_history_is_earlier_than_the_sale(spark):
+    day = dt.timedelta(days=1)
+    first = T(2024, 1, 1)
+    sales = spark.createDataFrame(
+        [(i, 1, 1, None if i == 3 else 5, 1, first + i * day, Decimal(1), None, 1, Decimal(1), "web") for i in range(4)],
+        "order_id long, line_no int, product_id long, customer_id long, store_id long, sale_ts timestamp_ntz, "
+        "unit_price decimal(10,2), discount decimal(4,2), quantity int, net_amount decimal(14,4), channel string")
+    returns = spark.createDataFrame([(0, 1, first + 2 * day), (2, 1, first + 9 * day)],
+                                    "order_id long, line_no int, return_ts timestamp_ntz")
+    products = spark.createDataFrame([(1, "toys")], "product_id long, category string")
+    stores = spark.createDataFrame([(1, "mall")], "store_id long, store_type string")
+    rows = return_features(sales, returns, products, stores, dt.date(2024, 1, 8)).orderBy("order_id").collect()
+    prior = 20 * 0.25
+    # The return of the third day is history from the fourth on; that of the tenth never is.
+    assert [round(r.rate_p, 9) for r in rows] == [round(x, 9) for x in (prior / 20, prior / 21, prior / 22, (1 + prior) / 23)]
+    assert rows[3].rate_c == prior / 20 and rows[3].hist_c == 0
