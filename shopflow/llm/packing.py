@@ -33,7 +33,8 @@ from shopflow.session import cut_lineage
 
 #: Pieces of more than this share of a sequence are large.
 LARGE = 1 / 8
-GROUPS = 48
+#: Numbers of groups that are tried; more groups round less, fewer leave more pieces of one size.
+GROUPS = (48, 192, 768)
 
 
 class Range(NamedTuple):
@@ -47,38 +48,57 @@ class Range(NamedTuple):
     each: int
 
 
-def _groups(counts: np.ndarray, small: int) -> list[tuple[int, int]]:
+def _groups(counts: np.ndarray, small: int, number: int) -> list[tuple[int, int]]:
     """(rounded length, pieces) of groups of equal cardinality, the longest first."""
     lengths = np.flatnonzero(counts[small + 1:])[::-1] + small + 1
     ends = np.cumsum(counts[lengths])
     if not len(ends):
         return []
-    cuts = np.unique(np.linspace(0, ends[-1], GROUPS + 1).astype(np.int64))
+    cuts = np.unique(np.linspace(0, ends[-1], number + 1).astype(np.int64))
     return [(int(lengths[np.searchsorted(ends, a, "right")]), int(b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def _fullest(sizes: list[int], left: list[int], capacity: int) -> dict[int, int]:
-    """How many of each size fill a sequence best, the longest that is left among them."""
+    """How many of each size fill a sequence best, the longest that is left among them.
+
+    Sums that can be reached are the bits of a number; of several ways to one
+    sum the one with the longest sizes is taken.
+    """
     lead = next(i for i, n in enumerate(left) if n)
     room = capacity - sizes[lead]
-    reached = {0: (0, None, None)}  # tokens: number of pieces, size added last, tokens before it
+    reached, within = 1, (1 << room + 1) - 1
+    steps = []  # size, and the sums reached before it was added
     for i in range(lead, len(sizes)):
         for _ in range(min(left[i] - (i == lead), room // sizes[i])):
-            added = {t + sizes[i]: (n + 1, i, t) for t, (n, _, _) in reached.items()
-                     if t + sizes[i] <= room and t + sizes[i] not in reached}
-            if not added:
+            more = reached | reached << sizes[i] & within
+            if more == reached:
                 break
-            reached |= added
-    pattern, tokens = defaultdict(int), max(reached)
+            steps.append((i, reached))
+            reached = more
+        if reached >> room:
+            break
+    pattern, tokens = defaultdict(int), reached.bit_length() - 1
     pattern[lead] += 1
-    while tokens:
-        _, i, tokens = reached[tokens]
-        pattern[i] += 1
+    for i, before in reversed(steps):
+        if not before >> tokens & 1:
+            pattern[i] += 1
+            tokens -= sizes[i]
     return pattern
 
 
 def plan(counts: np.ndarray, capacity: int) -> list[Range]:
-    """Where the pieces of each length go; ``counts[n]`` is the number of pieces of n tokens."""
+    """Where the pieces of each length go; ``counts[n]`` is the number of pieces of n tokens.
+
+    Of the plans with different numbers of groups, the one with the fewest sequences."""
+    return min((_plan(counts, capacity, number) for number in GROUPS), key=sequences_of)
+
+
+def sequences_of(ranges: list[Range]) -> int:
+    """How many sequences a plan fills."""
+    return max((r.sequence + -(-r.count // r.each) for r in ranges), default=0)
+
+
+def _plan(counts: np.ndarray, capacity: int, number: int) -> list[Range]:
     counts = np.asarray(counts, np.int64)
     ranges: list[Range] = []
     placed = np.zeros(capacity + 1, np.int64)
@@ -88,7 +108,7 @@ def plan(counts: np.ndarray, capacity: int) -> list[Range]:
     counts = counts.copy()
     counts[capacity] = 0
     small = int(capacity * LARGE)
-    groups = _groups(counts, small)
+    groups = _groups(counts, small, number)
     sizes, left = [s for s, _ in groups], [n for _, n in groups]
     # The pieces of a group by length, longest first: (length, pieces left).
     lengths = [[n, int(counts[n])] for n in range(capacity - 1, small, -1) if counts[n]][::-1]
