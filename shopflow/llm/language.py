@@ -18,16 +18,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.session import ship_package
 
 BUCKETS = 1 << 17
-#: Features of one word at most; longer words leave out their last trigrams.
-PER_WORD = 16
-#: Words of a text that are labelled together; longer texts are cut into stretches of so many.
+#: Words of a text that are worked on side by side with those of other stretches; chains run on over them.
 STRETCH = 64
+#: Stretches that are labelled at once.
+BLOCK = 4096
 #: Words whose scores a worker remembers.
 REMEMBERED = 600_000
 UNKNOWN = "und"
@@ -57,28 +59,39 @@ def words_of(text: str) -> list[str]:
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features of a lower-case word, over its UTF-8 bytes; 0 stands for none."""
+    """Hashed features of a lower-case word, over its UTF-8 bytes: the word, its affixes and all its trigrams."""
     data = word.encode()
     crc, size = zlib.crc32, len(data)
     found = [crc(data, 1), crc(data[:2], 2), crc(data[:3], 2), crc(data[:4], 2),
              crc(data[-2:], 3), crc(data[-3:], 3), crc(data[-4:], 3)]
-    found += [crc(data[i:i + 3]) for i in range(min(size - 2, PER_WORD - len(found)))]
-    return [1 + f % (BUCKETS - 1) for f in found] + [0] * (PER_WORD - len(found))
+    found += [crc(data[i:i + 3]) for i in range(size - 2)]
+    return [f % BUCKETS for f in found]
 
 
-def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray,
-              with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _features_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of several words in one array, and where those of each word start."""
+    found = [word_features(w) for w in words]
+    sizes = np.array([len(f) for f in found])
+    return np.array([f for own in found for f in own], np.int64), np.cumsum(sizes) - sizes
+
+
+def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray, with_pairs: bool = False,
+              before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over stretches (stretch, word, language) of emission scores.
 
-    ``there`` (stretch, word) tells words from padding at the end.  Returns the
-    probability of each language for each word and, if asked for, the summed
-    probabilities of each pair of neighbours.
+    ``there`` (stretch, word) tells words from padding at the end.  ``before``
+    and ``after`` (stretch, language) weigh the languages of the first and the
+    last word by what the text has around the stretch.  Returns the probability
+    of each language for each word and, if asked for, the summed probabilities
+    of each pair of neighbours.
     """
     emission = np.exp(scores - scores.max(axis=2, keepdims=True))
     switch = np.exp(transition).astype(emission.dtype)
     forward, backward = np.empty_like(emission), np.ones_like(emission)
     last = emission.shape[1] - 1
-    forward[:, 0] = emission[:, 0] / emission[:, 0].sum(axis=1, keepdims=True)
+    backward[:, last] = after
+    first = emission[:, 0] * before
+    forward[:, 0] = first / first.sum(axis=1, keepdims=True)
     for t in range(1, last + 1):
         step = (forward[:, t - 1] @ switch) * emission[:, t]
         forward[:, t] = np.where(there[:, t, None], step / step.sum(axis=1, keepdims=True), forward[:, t - 1])
@@ -94,30 +107,84 @@ def marginals(scores: np.ndarray, transition: np.ndarray, there: np.ndarray,
     return both / both.sum(axis=2, keepdims=True), pairs
 
 
-def train_language_model(documents: DataFrame, per_language: int = 400, words: int = 96,
+def _surroundings(table: np.ndarray, word: np.ndarray, there: np.ndarray, follows: np.ndarray,
+                  transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its text says about the first and the last word of each stretch.
+
+    A stretch as a whole leads from the language of its first word to that of
+    its last one by a small matrix, so a text is walked stretch by stretch.
+    """
+    n = table.shape[1]
+    switch = np.exp(transition).astype(table.dtype)
+    through = np.empty((len(word), n, n), table.dtype)
+    for k in range(0, len(word), BLOCK):
+        # The stretches come last, so that numpy runs along them: (word, language, stretch).
+        scores = np.ascontiguousarray(table[word[k:k + BLOCK]].transpose(1, 2, 0))
+        emission = np.exp(scores - scores.max(axis=1, keepdims=True))
+        real = np.ascontiguousarray(there[k:k + BLOCK].T)
+        product = np.eye(n, dtype=table.dtype)[:, :, None] * emission[0, :, None]
+        for t in range(1, len(emission)):
+            step = (switch.T @ product.reshape(n, -1)).reshape(product.shape) * emission[t, :, None]
+            step /= step.max(axis=(0, 1))
+            product = step if real[t].all() else np.where(real[t], step, product)
+        through[k:k + BLOCK] = product.transpose(2, 1, 0)
+    before, after = np.ones((2, len(word), n), table.dtype)
+    later = np.flatnonzero(follows)
+    for r in later:
+        reached = before[r - 1] @ through[r - 1] @ switch
+        before[r] = reached / reached.sum()
+    for r in later[::-1]:
+        reached = switch @ (through[r] @ after[r])
+        after[r - 1] = reached / reached.sum()
+    return before, after
+
+
+def chain_marginals(table: np.ndarray, word: np.ndarray, there: np.ndarray, follows: np.ndarray,
+                    transition: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Probabilities of each language for every word of whole texts, some stretches at a time.
+
+    ``word`` (stretch, word) are rows of the score ``table``; ``follows`` says
+    which stretches go on with the text of the stretch before.
+    """
+    before, after = _surroundings(table, word, there, follows, transition)
+    for k in range(0, len(word), BLOCK):
+        some = slice(k, k + BLOCK)
+        yield some, marginals(table[word[some]], transition, there[some], before=before[some], after=after[some])[0]
+
+
+def train_language_model(documents: DataFrame, per_language: int = 400, characters: int = 600,
                          steps: int = 400) -> LanguageModel:
-    """Learn from a stretch of ``words`` words of about ``per_language`` documents of each language.
+    """Learn from about ``per_language`` passages of ``characters`` characters of each language.
 
-    Takes text and lang of ``documents`` where both are there.  The stretches
-    are mixed into sequences that switch between languages, so transitions are
-    learned too.  Without any such text the model has no languages.
+    Takes text and lang of ``documents`` where both are there; passages come
+    from anywhere in the texts, each with the same chance.  They are mixed into
+    sequences that switch between languages, so transitions are learned too.
+    Without any such text the model has no languages.
     """
     ship_package(documents.sparkSession)
     known = documents.where("lang is not null and text is not null").select("lang", "text")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    passages = F.ceil(F.length("text") / characters)
+    shares = {r.lang: per_language / max(1, r.n) for r in known.groupBy("lang").agg(F.sum(passages).alias("n")).collect()}
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng([1, TaskContext.get().partitionId()])
         for batch in batches:
+            langs, texts = batch.column("lang").to_pylist(), batch.column("text")
+            number = -(-pc.utf8_length(texts).to_numpy() // characters)
+            row = np.repeat(np.arange(len(langs)), number)
+            chosen = np.flatnonzero(random.random(len(row)) < np.array([shares[lang] for lang in langs])[row])
             found = []
-            for text in batch.column("text").to_pylist():
-                all_words = words_of(text)
-                start = zlib.crc32(text.encode()) % max(1, len(all_words) - words + 1)
-                found.append(all_words[start:start + words])
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.list_(pa.string()))],
-                                             names=["lang", "words"])
-
-    shares = {lang: min(1.0, per_language / n) for lang, n in counts.items()}
-    sample = known.sampleBy("lang", shares, seed=1).mapInArrow(pick, "lang string, words array<string>").collect()
+            for r, start in zip(row[chosen], (chosen - (np.cumsum(number) - number)[row[chosen]]) * characters):
+                text = texts[r].as_py()
+                words = words_of(text[start:start + characters])
+                # Words at the borders may be cut.
+                whole = words[int(start > 0):len(words) - int(start + characters < len(text))]
+                found.append((langs[r], whole or words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang for lang, _ in found], pa.string()),
+                 pa.array([words for _, words in found], pa.list_(pa.string()))], names=["lang", "words"])
+
+    sample = known.mapInArrow(pick, "lang string, words array<string>").collect()
     stretches: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.lang, r.words)):
         stretches.setdefault(row.lang, []).extend(row.words)
@@ -127,7 +194,8 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
     if n < 2:
         return LanguageModel(languages, emission, transition)
     vocabulary = {w: i for i, w in enumerate(sorted({w for lang in languages for w in stretches[lang]}))}
-    features = np.array([word_features(w) for w in vocabulary])
+    features, starts = _features_of(list(vocabulary))
+    sizes = np.diff(np.append(starts, len(features)))
     texts = [np.array([vocabulary[w] for w in stretches[lang]]) for lang in languages]
     random = np.random.default_rng(0)
     size, length = 64, 32
@@ -143,17 +211,21 @@ def train_language_model(documents: DataFrame, per_language: int = 400, words: i
         for k, text in enumerate(texts):
             place = (offsets[:, k, None] + np.arange(length)) % len(text)
             word[path == k] = text[place][path == k]
-        own = features[word]
-        chance, pairs = marginals(emission[own].sum(axis=2), transition, there, with_pairs=True)
+        own, place = np.unique(word, return_inverse=True)
+        first = np.cumsum(sizes[own]) - sizes[own]
+        feature = features[np.repeat(starts[own] - first, sizes[own]) + np.arange(sizes[own].sum())]
+        scores = np.add.reduceat(emission[feature], first)[place.reshape(path.shape)]
+        chance, pairs = marginals(scores, transition, there, with_pairs=True)
         np.subtract.at(chance, (*np.indices(path.shape), path), 1)
         np.subtract.at(pairs, (path[:, :-1], path[:, 1:]), 1)
-        used, where = np.unique(own, return_inverse=True)
+        by_word = np.zeros((len(own), n))
+        np.add.at(by_word, place.reshape(-1), chance.reshape(-1, n))
+        used, where = np.unique(feature, return_inverse=True)
         gradient = np.zeros((len(used), n))
-        np.add.at(gradient, where.reshape(own.shape), chance[:, :, None, :])
+        np.add.at(gradient, where, np.repeat(by_word, sizes[own], axis=0))
         gradient = gradient / size + 1e-4 * emission[used]
         squares[used] += gradient ** 2
         emission[used] -= 0.2 * gradient / np.sqrt(squares[used])
-        emission[0] = 0
         squares_t += (pairs / size) ** 2
         transition -= 0.2 * pairs / size / np.sqrt(squares_t)
     return LanguageModel(languages, emission.astype(np.float32), transition.astype(np.float32))
@@ -190,8 +262,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                         table = np.concatenate([table, np.zeros_like(table)])
                     for k in range(0, len(new), 10_000):
                         some = new[k:k + 10_000]
-                        table[number[some[0]]:number[some[0]] + len(some)] = \
-                            emission[[word_features(w) for w in some]].sum(axis=1) if languages else 0
+                        feature, first = _features_of(some)
+                        table[number[some[0]]:number[some[0]] + len(some)] = np.add.reduceat(emission[feature], first)
                 size = np.array([len(t) for t in texts])
                 rows = -(-size // STRETCH)
                 first = np.concatenate([[0], np.cumsum(rows)])
@@ -202,9 +274,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     word.reshape(-1)[row * STRETCH:row * STRETCH + len(words)] = [number[w] for w in words]
                 text = np.repeat(np.arange(len(texts)), rows)
                 share, count = np.zeros((len(texts), n)), np.zeros((len(texts), n), np.int64)
-                for k in range(0, len(word), 4096):
-                    some, real = slice(k, k + 4096), there[k:k + 4096, :, None]
-                    chance, _ = marginals(table[word[some]], transition, there[some])
+                follows = np.diff(text, prepend=-1) == 0
+                for some, chance in chain_marginals(table, word, there, follows, transition):
+                    real = there[some, :, None]
                     np.add.at(share, text[some], (chance * real).sum(axis=1))
                     likely = chance.argmax(axis=2)[:, :, None] == np.arange(n)
                     np.add.at(count, text[some], (likely & real).sum(axis=1))
