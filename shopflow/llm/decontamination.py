@@ -77,10 +77,29 @@ def _split(frame: DataFrame) -> DataFrame:
                     F.col("gram").bitwiseAND(0xFFFFFFFF).cast("int").alias("position")))
 
 
-def _meet(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Join fingerprints; the items' side goes to every executor only while it is small."""
-    size = items.count() * 256
-    return documents.join(F.broadcast(items) if size <= BROADCAST_BYTES else items, "hash")
+def _meet(texts: DataFrame, grams: Callable[[DataFrame], DataFrame], items: DataFrame, around: int) -> DataFrame:
+    """Join the grams of ``texts`` (doc_id, text_key, text) with those of the items by hash.
+
+    The gram's first word is number ``position`` of its text and number ``at``
+    of ``words``.  Every executor gets the items only while they are small.
+    Else hashes and positions alone are shuffled to find those in common, the
+    text follows for documents that have some, and each of these grams takes
+    ``around`` words to both sides along, not the whole text.
+    """
+    words = texts.select("doc_id", "text_key", _words("text").alias("words"))
+    if items.count() * 256 <= BROADCAST_BYTES:
+        return _split(grams(words)).withColumn("at", F.col("position")).join(F.broadcast(items), "hash")
+    places = _split(grams(words).select("doc_id", "text_key", "grams"))
+    common = (places.join(items.select("hash").distinct(), "hash", "left_semi")
+              .groupBy(F.col("doc_id").alias("common_id"), F.col("text_key").alias("common_key"))
+              .agg(F.collect_set(F.shiftleft("hash", 32).bitwiseOR(F.col("position"))).alias("grams")))
+    chosen = texts.join(common, F.col("doc_id").eqNullSafe(F.col("common_id"))
+                        & (F.col("text_key") == F.col("common_key")))
+    first = F.greatest(F.col("position") - around, F.lit(0))
+    return (_split(chosen.select("doc_id", "text_key", _words("text").alias("words"), "grams"))
+            .select("doc_id", "text_key", "hash", "position", (F.col("position") - first).alias("at"),
+                    F.slice("words", first + 1, 2 * around).alias("words"))
+            .join(items, "hash"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13,
@@ -101,17 +120,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         raise ValueError(f"the window has at least {GRAM} words")
     side = window - GRAM
     texts = documents.select(F.col("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    hashed = texts.select("doc_id", "text_key", _words("text").alias("words"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words("text").alias("item_words"))
 
     theirs = _split(_fingerprints(items, "item_words", window)).select(
         "item_id", "hash", *[F.get("item_words", F.col("position") + d).alias(f"w{d + side}")
                              for d in range(-side, window)])
-    pairs = _meet(_split(_fingerprints(hashed, "words", window)), theirs)
+    pairs = _meet(texts, lambda frame: _fingerprints(frame, "words", window), theirs, window)
 
     def equal(d: int) -> Column:
         """Whether the words at this distance from the start of the fingerprint are there and equal."""
-        return F.coalesce(F.get("words", F.col("position") + d) == F.col(f"w{d + side}"), F.lit(False))
+        return F.coalesce(F.get("words", F.col("at") + d) == F.col(f"w{d + side}"), F.lit(False))
 
     def reach(distances: range) -> Column:
         """How many words in a row are equal, going outwards."""
@@ -132,9 +150,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     for (n,) in short.select(F.size("item_words")).distinct().collect():
         whole = short.where(F.size("item_words") == n)
         hits = hits.unionByName(
-            _meet(_split(_grams(hashed, "words", n, n)),
-                  _split(_grams(whole, "item_words", n, n)).select("hash", "item_id", "item_words"))
-            .where(F.slice("words", F.col("position") + 1, n) == F.col("item_words"))
+            _meet(texts, lambda frame: _grams(frame, "words", n, n),
+                  _split(_grams(whole, "item_words", n, n)).select("hash", "item_id", "item_words"), window)
+            .where(F.slice("words", F.col("at") + 1, n) == F.col("item_words"))
             .select("doc_id", "text_key", "item_id", F.col("position").alias("start"),
                     (F.col("position") + n).alias("stop")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
-from shopflow.llm import chat, near_duplicates, packing
+from shopflow.llm import chat, decontamination, near_duplicates, packing
 from shopflow.llm.decontamination import find_contamination
 from shopflow.llm.fingerprints import PrefixHashes, compare_texts
 from shopflow.llm.language import identify_languages, train_language_model, words_of
@@ -201,7 +201,9 @@ def test_ids_of_capitals_beside_other_scripts():
         assert ids.ids(text) == expected, text
 
 
-def test_contamination(spark, rows, documents):
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, -1])
+def test_contamination(spark, rows, documents, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     items = [(1, " ".join(rows[0][1].split()[3:20])), (2, rows[30][1]), (3, "Zwei, drei"), (4, None), (5, "!?"), (2, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
 
