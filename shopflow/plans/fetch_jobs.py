@@ -9,20 +9,19 @@ Jobs that persist something write below their own
 * ``log/``         run log events, partitioned by ``run_id``
 * ``completed/``   one completion marker row per finished run
 
-Partitioned outputs use dynamic partition overwrite, so writing a run again
-replaces that run's partition and leaves every other run untouched.
+Writing a run again replaces that run's partition and leaves every other run
+untouched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shopflow.session import cut_lineage, dataset_dir, ship_package
+from shopflow.session import dataset_dir, ship_package
 from shopflow.sources import fetch as FE
-from shopflow.sources.curated import path_exists
 from shopflow.sources.landing import land_bodies
+from shopflow.sources.run_tables import read_by_run, write_by_run
 from shopflow.sources.tables import read_table
 
 
@@ -30,41 +29,12 @@ def _attempts(spark: SparkSession, root: str) -> DataFrame:
     return FE.attempts(read_table(spark, root, "fetch_results"))
 
 
-def write_by_run(df: DataFrame, path: str, cluster: bool = False, runs: DataFrame | None = None) -> None:
-    """Overwrite the ``run_id`` partitions present in ``df``, keep the rest.
-
-    ``cluster`` first gathers each run's rows into one task (one file per
-    run), for outputs whose runs are small, such as logs and markers.
-    ``runs`` (column ``run_id``) names every run that ``df`` speaks for: one
-    that has stored rows but none in ``df`` any more is emptied, by a row
-    without values that takes their place and that ``read_by_run`` leaves out."""
-    spark = df.sparkSession
-    if runs is not None and path_exists(spark, path):
-        emptied = (read_by_run(spark, path, df.schema).select("run_id").distinct()
-                   .join(runs, "run_id", "left_semi").join(df.select("run_id"), "run_id", "left_anti"))
-        df = df.unionByName(cut_lineage(emptied), allowMissingColumns=True)
-    if cluster:
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, "run_id")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
-
-
-def read_by_run(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What ``write_by_run`` stored; empty, with the same columns, if no run had any rows.
-
-    The first column beside ``run_id`` is a key, which is never NULL."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    key = next(name for name in schema.names if name != "run_id")
-    return spark.read.schema(schema).parquet(path).where(F.col(key).isNotNull()).select(*schema.names)
-
-
 def store_snapshot(results: DataFrame, out: str, run_ts) -> DataFrame:
     """Store the fetch results of one run (for example the output of
     ``transport.fetch_sources``) under its ``run_id`` partition of ``out``;
     writing the same run again replaces that partition only."""
     stamped = FE.with_run(results, run_ts)
-    write_by_run(stamped, out, cluster=True)
+    write_by_run(stamped, out)
     return stamped
 
 
@@ -94,7 +64,7 @@ def route_fetch_results(spark: SparkSession, root: str) -> DataFrame:
     attempts = _attempts(spark, root)
     stored = []
     for route, rows in zip(("ok", "failed"), FE.split_routes(attempts)):
-        write_by_run(rows, f"{out}/routes/{route}", cluster=True, runs=attempts.select("run_id"))
+        write_by_run(rows, f"{out}/routes/{route}", runs=attempts.select("run_id"))
         stored.append(read_by_run(spark, f"{out}/routes/{route}", rows.schema)
                       .select("run_id", "source_order", "url", "status_code", "route", "body"))
     return stored[0].unionByName(stored[1])
@@ -104,7 +74,7 @@ def snapshot_partition(spark: SparkSession, root: str) -> DataFrame:
     """Store every run's attempts under its ``run_id`` partition."""
     out = f"{dataset_dir(spark, root, 'fetch')}/snapshots"
     rows = FE.snapshot_rows(_attempts(spark, root))
-    write_by_run(rows, out, cluster=True)
+    write_by_run(rows, out)
     return read_by_run(spark, out, rows.schema)
 
 
@@ -123,7 +93,7 @@ def extraction_log(spark: SparkSession, root: str) -> DataFrame:
     """Write the run log partitioned by ``run_id`` and return it."""
     out = dataset_dir(spark, root, "extraction_log")
     log = FE.extraction_log(FE.landing_outcomes(_attempts(spark, root)), f"{out}/landing")
-    write_by_run(log, f"{out}/log", cluster=True)
+    write_by_run(log, f"{out}/log")
     return read_by_run(spark, f"{out}/log", log.schema)
 
 
@@ -144,9 +114,9 @@ def run_fetch(spark: SparkSession, root: str, out: str) -> DataFrame:
     land_bodies(FE.landing_status(att).where(F.col("status") == "landed"), f"{out}/landing") \
         .write.format("noop").mode("overwrite").save()
     status = FE.landing_outcomes(att)
-    write_by_run(FE.extraction_log(status, f"{out}/landing"), f"{out}/log", cluster=True)
+    write_by_run(FE.extraction_log(status, f"{out}/landing"), f"{out}/log")
     summary = FE.fetch_summary(att)
-    write_by_run(summary, f"{out}/completed", cluster=True)
+    write_by_run(summary, f"{out}/completed")
     return (status.join(summary, "run_id")
             .select("run_id", "source_order", "url", "file_name", "status", "n_bytes", "sha256",
                     "successful", "failed"))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.columns import file_name
-from shopflow.plans.fetch_jobs import read_by_run, write_by_run
 from shopflow.session import ship_package
 from shopflow.sources import fetch as FE
 from shopflow.sources.landing import filesystem
 from shopflow.sources.live_fetch import place_files, read_sources
+from shopflow.sources.run_tables import read_by_run, write_by_run
 
 COMPLETED = "run_id string, successful long, failed long, total long"
 
@@ -47,17 +47,17 @@ def live_fetch(manifest: DataFrame, out: str, timeout: float = 30.0, threads: in
             "run_id", "run_ts", "source_order", "url", file_name("url").alias("file_name"),
             F.col("error").isNull().alias("ok"), "n_bytes", "sha256", "error", "elapsed_ms", "staged"))
         write_by_run(outcomes.select("source_order", *[c for c in outcomes.columns if c != "source_order"]),
-                     f"{out}/fetched", cluster=True)
+                     f"{out}/fetched")
         fetched = read_by_run(spark, f"{out}/fetched", outcomes.schema).join(runs.select("run_id"), "run_id", "left_semi")
         place_files(fetched.where("status = 'landed'"), landing).write.format("noop").mode("overwrite").save()
-        write_by_run(FE.extraction_log(fetched, landing), f"{out}/log", cluster=True)
+        write_by_run(FE.extraction_log(fetched, landing), f"{out}/log")
         files, folder = filesystem(staging)
         files.delete_dir(folder)
     except Exception as error:
-        write_by_run(FE.fatal_log(runs, error, landing), f"{out}/log", cluster=True)
+        write_by_run(FE.fatal_log(runs, error, landing), f"{out}/log")
         raise
     totals = fetched.groupBy("run_id").agg(
         F.count_if(F.col("error").isNull()).alias("successful"), F.count_if(F.col("error").isNotNull()).alias("failed"),
         F.count(F.lit(1)).alias("total"))
-    write_by_run(totals, f"{out}/completed", cluster=True)
+    write_by_run(totals, f"{out}/completed")
     return fetched.drop("staged")

@@ -11,9 +11,11 @@ changes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopflow.plans.migrate_jobs import read_migrated
 from shopflow.session import dataset_dir, ship_package
+from shopflow.sources.run_tables import read_by_run
 from shopflow.sources.tables import read_table
 from shopflow.streaming import feeds as FD
 from shopflow.streaming.migrate_stream import migrate_updater
@@ -104,11 +106,11 @@ def migrated_run_reports(spark: SparkSession, root: str, out: str | None = None)
     migration's completion markers: migrate, then let the marker stream
     report on the runs completed since the last call."""
     from shopflow.plans.migrate_jobs import run_migration
-    from shopflow.streaming.run_reports import MARKER_SCHEMA, run_report_updater
+    from shopflow.streaming.run_reports import MARKER_SCHEMA, REPORT_SCHEMA, run_report_updater
 
     d = _dir(spark, root, "run_reports", out)
     mig = f"{d}/migrate"
-    run_migration(spark, root, mig)
-    markers = spark.readStream.schema(MARKER_SCHEMA).parquet(f"{mig}/completed")
-    FD.run_until_drained(markers, f"{d}/checkpoint", batch_fn=run_report_updater(f"{mig}/tables", f"{d}/report"))
-    return spark.read.parquet(f"{d}/report").select("run_id", "day", "metric", "value", "previous_value", "growth")
+    run_migration(spark, root, mig, f"{d}/completions")
+    markers = spark.readStream.schema(MARKER_SCHEMA).parquet(f"{d}/completions")
+    FD.run_until_drained(markers, f"{d}/checkpoint", batch_fn=run_report_updater(mig, f"{d}/report"))
+    return read_by_run(spark, f"{d}/report", StructType.fromDDL(REPORT_SCHEMA))

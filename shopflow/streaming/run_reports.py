@@ -19,21 +19,23 @@ from pyspark.sql import functions as F
 from shopflow.operators import kpis as K
 from shopflow.operators import reporting as RP
 from shopflow.operators.current import latest_per_key
-from shopflow.sources.curated import write_partitions
+from shopflow.plans.migrate_jobs import read_migrated
+from shopflow.sources.run_tables import write_by_run
 
 MARKER_SCHEMA = "run_id string, complete boolean"
+REPORT_SCHEMA = "run_id string, day date, metric string, value double, previous_value double, growth double"
 
 
-def run_report_updater(tables: str, result: str) -> Callable[[DataFrame, int], None]:
+def run_report_updater(migrated: str, result: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch step: daily report of the latest sale day of every run
-    in the batch, from ``tables/fact_sales`` and ``tables/fact_returns``."""
+    in the batch, from the sales and returns tables below ``migrated``."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         runs = batch.select("run_id").distinct()
-        sales = spark.read.parquet(f"{tables}/fact_sales").join(runs, "run_id", "left_semi")
+        sales = read_migrated(spark, migrated, "fact_sales").join(runs, "run_id", "left_semi")
         sales = latest_per_key(sales, ["run_id", "order_id", "line_no"], "record_no").withColumn(
             "sale_ts", F.col("sale_date").cast("timestamp_ntz"))
-        rets = spark.read.parquet(f"{tables}/fact_returns").join(runs, "run_id", "left_semi")
+        rets = read_migrated(spark, migrated, "fact_returns").join(runs, "run_id", "left_semi")
         rets = latest_per_key(rets, ["run_id", "return_id"], "record_no").withColumn(
             "return_ts", F.col("return_date").cast("timestamp_ntz"))
         kpis = K.daily_kpis(sales, rets, ("run_id",))
@@ -44,5 +46,5 @@ def run_report_updater(tables: str, result: str) -> Callable[[DataFrame, int], N
         days = kpis.select("run_id", "_report_day").distinct()
         rows = (report.join(days, "run_id").where(F.col("day") == F.col("_report_day"))
                 .select("run_id", "day", "metric", "value", "previous_value", "growth"))
-        write_partitions(rows, result, "run_id", cluster=True)
+        write_by_run(rows, result)
     return process
