@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopflow.functions.columns import run_id
 from shopflow.session import cut_lineage
 from shopflow.sources import fetch as FE
 from shopflow.sources import migrate as MG
-from shopflow.sources.curated import path_exists, replace_partitions
+from shopflow.sources.run_tables import part_of, read_by_run, write_by_run
 from shopflow.sources.star_csv import STAR_CSV_SCHEMAS, parse_star_files
 
 FETCH_COLUMNS = ["run_ts", "source_order", "url", "status_code", "body", "transport_error", "elapsed_ms"]
@@ -30,17 +29,16 @@ def migrate_updater(snapshots: str, tables: str) -> Callable[[DataFrame, int], N
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*FETCH_COLUMNS).withColumn("run_id", run_id("run_ts"))
-        runs = {r[0] for r in rows.select("run_id").distinct().collect()}
-        if not runs:
+        runs = cut_lineage(rows.select("run_id").distinct())
+        if runs.isEmpty():
             return
-        if path_exists(spark, snapshots):
-            stored = spark.read.parquet(snapshots).where(F.col("run_id").isin(sorted(runs)))
-            rows = rows.unionByName(stored.select(*FETCH_COLUMNS, "run_id"))
+        stored = read_by_run(spark, snapshots, rows.select("run_id", *FETCH_COLUMNS).schema)
+        rows = rows.unionByName(stored.join(runs, "run_id", "left_semi"))
         att = cut_lineage(FE.attempts(rows.drop("run_id")))
-        replace_partitions(spark, FE.snapshot_rows(att), snapshots, "run_id", runs)
+        write_by_run(FE.snapshot_rows(att), snapshots)
         parsed = cut_lineage(parse_star_files(MG.landed_star_files(FE.landing_status(att))))
         typed = MG.all_typed(parsed)
         for table in STAR_CSV_SCHEMAS:
-            replace_partitions(spark, MG.valid_rows(typed[table], table), f"{tables}/{table}", "run_id", runs)
-        replace_partitions(spark, MG.rejected_rows(typed), f"{tables}/_rejects", "run_id", runs)
+            write_by_run(MG.valid_rows(typed[table], table), f"{tables}/{table}", runs, part_of())
+        write_by_run(MG.rejected_rows(typed), f"{tables}/_rejects", runs, part_of())
     return process
