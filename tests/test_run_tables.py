@@ -30,6 +30,32 @@ def test_values_come_back_as_written(spark, scratch_dir):
     assert sorted(found.collect()) == sorted(df.collect())
 
 
+def test_many_runs_are_read_by_as_many_tasks_as_few(spark, scratch_dir):
+    def tasks(group, action):
+        spark.sparkContext.setJobGroup(group, group)
+        result, tracker = action(), spark.sparkContext.statusTracker()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return result, sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+    read = {}
+    for n in (2, 200):
+        rows, out = spark.range(n).selectExpr("concat('r', id) run_id", "id k"), f"{scratch_dir}/{n}"
+        R.write_by_run(rows, out)
+        read[n] = tasks(out, lambda: R.read_by_run(spark, out, rows.schema).agg(F.sum("k")).first()[0])
+    assert (read[2][0], read[200][0]) == (1, 19900)
+    assert read[200][1] == read[2][1]
+
+
+def test_only_the_named_runs_are_read(spark, scratch_dir):
+    rows = spark.sql("select 'r1' run_id, 1L k union all select 'r2', 2L")
+    R.write_by_run(rows, f"{scratch_dir}/t")
+    with open(f"{scratch_dir}/t/run_id=r2/rows-00000.parquet", "wb") as file:
+        file.write(b"not Parquet: made up for this test")
+    runs = spark.sql("select 'r1' run_id union all select 'r1' union all select 'r3'")
+    assert [tuple(r) for r in R.read_by_run(spark, f"{scratch_dir}/t", rows.schema, runs).collect()] == [("r1", 1)]
+
+
 def test_large_runs_are_split_and_lose_parts_again(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(R, "RECORDS_PER_FILE", 100)
     rows = spark.range(250).select(F.lit("r1").alias("run_id"), F.col("id").alias("record_no")).unionByName(
