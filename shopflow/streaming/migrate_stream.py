@@ -32,12 +32,11 @@ def migrate_updater(snapshots: str, tables: str) -> Callable[[DataFrame, int], N
         runs = cut_lineage(rows.select("run_id").distinct())
         if runs.isEmpty():
             return
-        stored = read_by_run(spark, snapshots, rows.select("run_id", *FETCH_COLUMNS).schema)
-        rows = rows.unionByName(stored.join(runs, "run_id", "left_semi"))
+        rows = rows.unionByName(read_by_run(spark, snapshots, rows.select("run_id", *FETCH_COLUMNS).schema, runs))
         att = cut_lineage(FE.attempts(rows.drop("run_id")))
         write_by_run(FE.snapshot_rows(att), snapshots)
         parsed = cut_lineage(parse_star_files(MG.landed_star_files(FE.landing_status(att))))
-        typed = MG.all_typed(parsed)
+        typed = MG.typed_once(parsed)
         for table in STAR_CSV_SCHEMAS:
             write_by_run(MG.valid_rows(typed[table], table), f"{tables}/{table}", runs, part_of())
         write_by_run(MG.rejected_rows(typed), f"{tables}/_rejects", runs, part_of())

@@ -7,6 +7,7 @@ import pytest
 
 from shopflow.plans import migrate_jobs, streams
 from shopflow.session import dataset_dir
+from shopflow.sources import migrate
 
 LOG = ("run_ts timestamp_ntz, source_order int, url string, status_code int, body binary, "
        "transport_error string, elapsed_ms int")
@@ -57,6 +58,14 @@ def test_only_changed_runs_are_migrated(spark, scratch_dir, monkeypatch):
     assert kept and kept == {path for path, at in files(out).items() if before.get(path) == at}
 
 
+def test_records_are_typed_once_for_all_outputs(spark, scratch_dir, monkeypatch):
+    write_runs(spark, scratch_dir, [1])
+    typed, typed_records = [], migrate.typed_records
+    monkeypatch.setattr(migrate, "typed_records", lambda parsed, table: typed.append(table) or typed_records(parsed, table))
+    assert {r.rows_written for r in migrate_jobs.migrate_run(spark, scratch_dir).collect()} == {1}
+    assert sorted(typed) == sorted(BODIES)
+
+
 def test_failed_migration_is_done_again(spark, scratch_dir, monkeypatch):
     write_runs(spark, scratch_dir, [1])
     assert migrate_jobs.csv_to_parquet(spark, scratch_dir).first().quantity == 1
