@@ -32,10 +32,10 @@ def run_report_updater(migrated: str, result: str) -> Callable[[DataFrame, int],
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         runs = batch.select("run_id").distinct()
-        sales = read_migrated(spark, migrated, "fact_sales").join(runs, "run_id", "left_semi")
+        sales = read_migrated(spark, migrated, "fact_sales", runs)
         sales = latest_per_key(sales, ["run_id", "order_id", "line_no"], "record_no").withColumn(
             "sale_ts", F.col("sale_date").cast("timestamp_ntz"))
-        rets = read_migrated(spark, migrated, "fact_returns").join(runs, "run_id", "left_semi")
+        rets = read_migrated(spark, migrated, "fact_returns", runs)
         rets = latest_per_key(rets, ["run_id", "return_id"], "record_no").withColumn(
             "return_ts", F.col("return_date").cast("timestamp_ntz"))
         kpis = K.daily_kpis(sales, rets, ("run_id",))

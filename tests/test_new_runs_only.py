@@ -95,3 +95,13 @@ def test_only_new_runs_are_reported(spark, scratch_dir):
     write_runs(spark, scratch_dir, [1, 2, 3])
     assert streams.migrated_run_reports(spark, scratch_dir).select("run_id").distinct().count() == 3
     assert before.items() <= files(report).items()
+
+
+def test_reports_read_only_the_runs_they_are_on(spark, scratch_dir):
+    write_runs(spark, scratch_dir, [1])
+    assert streams.migrated_run_reports(spark, scratch_dir).select("run_id").distinct().count() == 1
+    for path in files(f"{dataset_dir(spark, scratch_dir, 'streams')}/run_reports/migrate/tables"):
+        with open(path, "wb") as file:
+            file.write(b"not Parquet: made up for this test")
+    write_runs(spark, scratch_dir, [1, 2])
+    assert streams.migrated_run_reports(spark, scratch_dir).select("run_id").distinct().count() == 2
