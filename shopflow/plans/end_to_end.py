@@ -27,10 +27,11 @@ from shopflow.sources import migrate as MG
 def migrated_star(spark: SparkSession, out: str, run: str) -> tuple[DataFrame, DataFrame]:
     """Sales and returns of one migrated run, shaped for the KPI operators
     (one row per line and per return, the last record of the file winning)."""
-    sales = migrate_jobs.read_migrated(spark, out, "fact_sales").where(F.col("run_id") == run)
+    runs = spark.range(1).select(F.lit(run).alias("run_id"))
+    sales = migrate_jobs.read_migrated(spark, out, "fact_sales", runs)
     sales = latest_per_key(sales, ["order_id", "line_no"], "record_no").withColumn(
         "sale_ts", F.col("sale_date").cast("timestamp_ntz"))
-    rets = migrate_jobs.read_migrated(spark, out, "fact_returns").where(F.col("run_id") == run)
+    rets = migrate_jobs.read_migrated(spark, out, "fact_returns", runs)
     rets = latest_per_key(rets, ["return_id"], "record_no").withColumn(
         "return_ts", F.col("return_date").cast("timestamp_ntz"))
     return sales, rets
