@@ -48,7 +48,7 @@ def live_fetch(manifest: DataFrame, out: str, timeout: float = 30.0, threads: in
             F.col("error").isNull().alias("ok"), "n_bytes", "sha256", "error", "elapsed_ms", "staged"))
         write_by_run(outcomes.select("source_order", *[c for c in outcomes.columns if c != "source_order"]),
                      f"{out}/fetched")
-        fetched = read_by_run(spark, f"{out}/fetched", outcomes.schema).join(runs.select("run_id"), "run_id", "left_semi")
+        fetched = read_by_run(spark, f"{out}/fetched", outcomes.schema, runs)
         place_files(fetched.where("status = 'landed'"), landing).write.format("noop").mode("overwrite").save()
         write_by_run(FE.extraction_log(fetched, landing), f"{out}/log")
         files, folder = filesystem(staging)
