@@ -58,6 +58,16 @@ def test_only_changed_runs_are_migrated(spark, scratch_dir, monkeypatch):
     assert kept and kept == {path for path, at in files(out).items() if before.get(path) == at}
 
 
+def test_counts_of_many_runs_share_files(spark, scratch_dir):
+    write_runs(spark, scratch_dir, range(1, 10))
+    out = dataset_dir(spark, scratch_dir, "migration_metadata")
+    assert migrate_jobs.migration_metadata(spark, scratch_dir).count() == 54
+    assert len(files(out)) == 2
+    write_runs(spark, scratch_dir, range(2, 12))
+    assert migrate_jobs.migration_metadata(spark, scratch_dir).dropDuplicates(["run_id", "table_name"]).count() == 60
+    assert migrate_jobs.migration_metadata(spark, scratch_dir).count() == 60 and len(files(out)) == 2
+
+
 def test_records_are_typed_once_for_all_outputs(spark, scratch_dir, monkeypatch):
     write_runs(spark, scratch_dir, [1])
     typed, typed_records = [], migrate.typed_records

@@ -136,6 +136,9 @@ def test_metadata_counts_on_a_handmade_run(spark):
     assert meta["fact_sales"].status == "empty" and meta["fact_sales"].rows_read == 0
     assert meta["dim_customer"].status == "failed"
     assert store.n_columns == 7
+    # All tables are counted in one pass, so the bodies are parsed once.
+    plan = MG.migration_metadata(att.select("run_id").distinct(), parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("_parse_partition") == 1
 
 
 def test_profile_counts_nan_as_missing(spark):
