@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from shopflow.functions.ranking import count_above, count_below, ordered_prefix
@@ -130,6 +131,13 @@ def test_return_risk_auc(spark, cur):
     assert auc >= 0.60
 
 
+def test_return_risk_prepares_its_lines_once(spark, cur, monkeypatch):
+    fitted, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, lines: fitted.append(1) or fit(self, lines))
+    A.return_risk_model(spark, cur[1])
+    assert len(fitted) == 1
+
+
 def test_report_text_rounding(spark):
     kpis = spark.createDataFrame(
         [(dt.date(2024, 1, 2), 3, 2, 8, "10.005", None, 1, "0.0000", "10.0050", None)],
