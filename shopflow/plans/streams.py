incremental_report: KPIs of a day are computed once for both feeds

Symptom: days with sales and returns were recomputed twice, once after each feed, so most sale lines were read and grouped again.
Evidence: over 265,000 sale lines and 17,000 returns, one call read 817,416 rows, shuffled 41.2 MB and ran 48 stages.
Fix: batches of both feeds are merged first and note the days they touch; these days are then recomputed together, and stay noted until that is done.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 901 -> 813 s, shuffle 4.34 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 1.37 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4331 -> 2690 s, shuffle 26.55 -> 16.81 GB, spill 7.72 -> 0.00 GB, read 35.09 -> 8.43 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 806 -> 671 MB; with hot keys, at 1 GB of input CPU 1031 -> 678 s, shuffle 4.45 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.84 -> 1.39 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -81,10 +81,11 @@ def incremental_report(spark: SparkSession, root: str, sales_source: str | None
     sales_t, returns_t, result = f"{d}/sales", f"{d}/returns", f"{d}/kpis"
     FD.run_until_drained(_feed(spark, root, "fact_sales", sales_source, files_per_trigger),
                          f"{d}/checkpoint_sales",
-                         batch_fn=FD.daily_kpis_updater("sales", sales_t, returns_t, result))
+                         batch_fn=FD.daily_kpis_updater("sales", sales_t, result))
     FD.run_until_drained(_feed(spark, root, "fact_returns", returns_source, files_per_trigger),
                          f"{d}/checkpoint_returns",
-                         batch_fn=FD.daily_kpis_updater("returns", sales_t, returns_t, result))
+                         batch_fn=FD.daily_kpis_updater("returns", returns_t, result))
+    FD.refresh_daily_kpis(spark, sales_t, returns_t, result)
     return FD.read_periods(spark, result, [
         "day", "n_orders", "n_customers", "units", "revenue", "avg_order_value", "returned_units",
         "refunds", "net_revenue", "return_rate"], "n_orders")

@@ -15,9 +15,9 @@ Two patterns are used:
 * stateful reports (revenue per store and day, channel mix, daily returns,
   daily KPIs, incremental migration) use ``foreachBatch``: each micro-batch is
   merged into a curated table, and only the days, months or runs it touched
-  are read back, recomputed and overwritten.  What a batch touches is noted
-  before the merge, so a micro-batch replayed after a failure at any point
-  gives the same tables.
+  are read back, recomputed and overwritten.  The days that a batch touches are
+  noted before the merge and stay noted until their results are current, so a
+  job stopped at any point makes up for it when it runs again.
 """
 
 from __future__ import annotations
@@ -95,24 +95,17 @@ def stream_late_sales(feed: DataFrame, table: str, checkpoint: str, late_hours:
     return late.select("order_id", "line_no", "loaded_at", "sale_ts", "store_id", delay.alias("delay_hours"))
 
 
-def _touched_days(batch: DataFrame, epoch_id: int, stored_path: str, keys: list[str], ts_col: str,
-                  noted: str) -> DataFrame:
-    """Days (``d``) of the batch rows and of stored versions of the batch keys.
+def _note_touched_days(batch: DataFrame, stored_path: str, keys: list[str], ts_col: str, noted: str) -> None:
+    """Note the days (``d``) of the batch rows and of stored versions of the batch keys.
 
-    They are noted on storage before anything is merged.  If the micro-batch is
-    replayed after a failure, the stored versions may already be the new ones;
-    the note still names the days that the old ones were on."""
+    This comes before anything is merged: afterwards, the stored versions may
+    already be the new ones, and only the note names the days of the old ones."""
     spark = batch.sparkSession
     days = batch.select(F.to_date(ts_col).alias("d"))
     if path_exists(spark, stored_path):
         days = days.union(spark.read.parquet(stored_path).join(batch.select(*keys), keys, "left_semi")
                           .select(F.to_date(ts_col).alias("d")))
-    if path_exists(spark, noted):
-        days = days.union(spark.read.schema("d date, epoch long").parquet(noted).where(F.col("epoch") == epoch_id)
-                          .select("d"))
-    days = cut_lineage(days.where(F.col("d").isNotNull()).distinct())
-    days.withColumn("epoch", F.lit(epoch_id).cast("long")).coalesce(1).write.mode("overwrite").parquet(noted)
-    return days
+    days.where(F.col("d").isNotNull()).distinct().coalesce(1).write.mode("append").parquet(noted)
 
 
 def _months(days: DataFrame, name: str) -> DataFrame:
@@ -141,25 +134,40 @@ def read_periods(spark: SparkSession, path: str, columns: list[str], present: st
 Refresh = Callable[[SparkSession, DataFrame], None]
 
 
+def refresh_noted_days(spark: SparkSession, notes: list[str], refresh: Refresh) -> None:
+    """Refresh the results of all days in ``notes``, each day once, and then empty the notes."""
+    notes = [path for path in notes if path_exists(spark, path)]
+    if not notes:
+        return
+    days = cut_lineage(spark.read.schema("d date").parquet(*notes).distinct())
+    if days.isEmpty():
+        return
+    refresh(spark, days)
+    for path in notes:
+        spark.createDataFrame([], days.schema).write.mode("overwrite").parquet(path)
+
+
 def _updater(table: str, keys: list[str], ts_col: str, merge: Callable[[SparkSession, str, DataFrame], None],
-             noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
-    """foreachBatch step: merge the batch into ``table``, then refresh the results of every day it touched."""
+             noted: str, refresh: Refresh | None) -> Callable[[DataFrame, int], None]:
+    """foreachBatch step: merge the batch into ``table``, then refresh the results of every day it touched.
+    Without ``refresh`` these days stay noted, for a later ``refresh_noted_days``."""
     def process(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
         try:
-            days = _touched_days(batch, epoch_id, table, keys, ts_col, noted)
+            _note_touched_days(batch, table, keys, ts_col, noted)
             merge(batch.sparkSession, table, batch)
-            refresh(batch.sparkSession, days)
         finally:
             batch.unpersist()
+        if refresh:
+            refresh_noted_days(batch.sparkSession, [noted], refresh)
     return process
 
 
-def sales_updater(table: str, noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+def sales_updater(table: str, noted: str, refresh: Refresh | None = None) -> Callable[[DataFrame, int], None]:
     return _updater(table, ["order_id", "line_no"], "sale_ts", merge_sales_batch, noted, refresh)
 
 
-def returns_updater(table: str, noted: str, refresh: Refresh) -> Callable[[DataFrame, int], None]:
+def returns_updater(table: str, noted: str, refresh: Refresh | None = None) -> Callable[[DataFrame, int], None]:
     return _updater(table, ["return_id"], "return_ts", merge_returns_batch, noted, refresh)
 
 
@@ -192,12 +200,18 @@ def returns_daily_updater(returns_table: str, result: str) -> Callable[[DataFram
     return returns_updater(returns_table, f"{result}_touched", refresh)
 
 
-def daily_kpis_updater(kind: str, sales_table: str, returns_table: str,
-                       result: str) -> Callable[[DataFrame, int], None]:
-    """For the sales (``kind='sales'``) or the returns feed: recompute the
-    daily KPIs of the days that a batch touched, from the current sale lines
-    and unique returns.  Results are partitioned by day, so all other days
-    keep their files."""
+def daily_kpis_updater(kind: str, table: str, result: str) -> Callable[[DataFrame, int], None]:
+    """For the sales (``kind='sales'``) or the returns feed: merge its batches into ``table``, and note the days
+    whose KPIs they change for ``refresh_daily_kpis``."""
+    updater = sales_updater if kind == "sales" else returns_updater
+    return updater(table, f"{result}_touched_{kind}")
+
+
+def refresh_daily_kpis(spark: SparkSession, sales_table: str, returns_table: str, result: str) -> None:
+    """Recompute the daily KPIs of the days that batches of either feed
+    touched, from the current sale lines and unique returns.  A day mostly has
+    rows in both feeds, so this waits until both are merged.  Results are
+    partitioned by day, so all other days keep their files."""
     def refresh(spark: SparkSession, days: DataFrame) -> None:
         sales = (_rows_of_periods(spark, sales_table, days, "sale_month", "sale_ts")
                  if path_exists(spark, sales_table) else spark.createDataFrame([], SALES_KPI_INPUT))
@@ -205,6 +219,4 @@ def daily_kpis_updater(kind: str, sales_table: str, returns_table: str,
                 if path_exists(spark, returns_table) else spark.createDataFrame([], RETURNS_KPI_INPUT))
         _replace_periods(K.daily_kpis(sales, rets), days.select(F.col("d").alias("day")), result, "day")
 
-    if kind == "sales":
-        return sales_updater(sales_table, f"{result}_touched_sales", refresh)
-    return returns_updater(returns_table, f"{result}_touched_returns", refresh)
+    refresh_noted_days(spark, [f"{result}_touched_{kind}" for kind in ("sales", "returns")], refresh)

@@ -216,3 +216,34 @@ def test_only_touched_days_are_rewritten_and_replays_change_nothing(spark, feeds
     after = day_files(f"{out}/kpis")
     day = old.sale_ts.date()
     assert {d for d in after if after[d] != before.get(d)} == {f"day={day}", f"day={day + dt.timedelta(days=40)}"}
+
+
+def test_days_touched_by_both_feeds_are_recomputed_once(spark, feeds, monkeypatch):
+    from shopflow.streaming import feeds as FD
+
+    root, base, sales, rets = feeds
+    sdir, rdir, out = (os.path.join(base, n) for n in ("s8", "r8", "o8"))
+    written, replace = [], FD._replace_periods
+
+    def counted(result, periods, path, period):
+        written.append(sorted(r[0] for r in periods.collect()))
+        replace(result, periods, path, period)
+
+    monkeypatch.setattr(FD, "_replace_periods", counted)
+    stage(sales, sdir, 3)
+    stage(rets, rdir, 2)
+    for _ in range(2):  # nothing new arrives for the second call
+        streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out, files_per_trigger=1)
+    lines, returns = C.current_sales(spark.read.parquet(sdir)), C.unique_returns(spark.read.parquet(rdir))
+    want = K.daily_kpis(lines, returns).toPandas()
+    assert written == [sorted(want["day"])]
+
+    # The job stops between the two feeds; the days of the merged sales are not forgotten.
+    stage(sales, sdir, 6)
+    with monkeypatch.context() as broken:
+        broken.setattr(FD, "returns_updater", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out)
+    kpis = streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out).toPandas()
+    want = K.daily_kpis(C.current_sales(spark.read.parquet(sdir)), returns).toPandas()
+    assert_same_rows(kpis, want, list(want.columns))
