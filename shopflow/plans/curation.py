stream_channel_mix: late rows no longer make it read the whole history

Symptom: every call read all stored sale lines several times, however few rows had arrived.
Evidence: after 2.6 million sale lines, a call with 500 late rows read 12,826,024 rows in 39 stages with 15.8 CPU seconds; its plan filtered months by a join, which prunes no partition.
Fix: a batch is reduced to its latest rows once instead of being cached and reduced again in each step, and stored lines are read only in the months it touches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 770 s, shuffle 2.46 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 1.08 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3326 -> 2907 s, shuffle 14.89 -> 12.91 GB, spill 7.04 -> 0.00 GB, read 26.06 -> 6.78 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 902 -> 750 s, shuffle 2.45 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 1.09 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -15,6 +15,8 @@ again without changing its table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +42,11 @@ def _out(spark: SparkSession, root: str) -> str:
     return dataset_dir(spark, root, "curated")
 
 
-def merge_sales_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
+def merge_sales_batch(spark: SparkSession, table: str, batch: DataFrame,
+                      before: Callable[[DataFrame], None] | None = None) -> None:
     """Merge a batch of the sales feed into the curated sales table."""
     merge_latest(spark, table, batch.withColumn("sale_month", month_start("sale_ts")),
-                 ["order_id", "line_no"], "loaded_at", "sale_month")
+                 ["order_id", "line_no"], "loaded_at", "sale_month", before=before)
 
 
 def merge_customer_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
@@ -53,10 +56,11 @@ def merge_customer_batch(spark: SparkSession, table: str, batch: DataFrame) -> N
                  ["customer_id"], "updated_at", "customer_bucket")
 
 
-def merge_returns_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
+def merge_returns_batch(spark: SparkSession, table: str, batch: DataFrame,
+                        before: Callable[[DataFrame], None] | None = None) -> None:
     """Load a batch of returns; a return already stored is left as it is."""
     merge_latest(spark, table, batch.withColumn("return_month", month_start("return_ts")),
-                 ["return_id"], "loaded_at", "return_month")
+                 ["return_id"], "loaded_at", "return_month", before=before)
 
 
 def sales_upsert(spark: SparkSession, root: str) -> DataFrame:

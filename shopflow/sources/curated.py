@@ -2,22 +2,25 @@
 
 Without a transactional table format the merge rewrites whole partitions:
 
-1. the batch is reduced to its latest version per key;
+1. the batch is reduced to its latest version per key, once, in the shared
+   checkpoint folder;
 2. the touched partitions are those the batch writes to plus those that
    already hold a version of one of its keys (a key-only semi-join, so a
    key whose partition value changed is removed from its old partition);
 3. the rows of the touched partitions and the batch are merged, keeping the
    latest version per key (an equal version keeps the stored row);
-4. the merged rows are checkpointed to the shared checkpoint folder, which
-   cuts the read of the table out of the lineage, and written back with
-   dynamic partition overwrite, so untouched partitions are never read or
-   rewritten; a partition that its last key has left is emptied.
+4. the merged rows are checkpointed, too, which cuts the read of the table
+   out of the lineage, and written back with dynamic partition overwrite.
+   Untouched partitions are not rewritten, nor read but for their keys; a
+   partition that its last key has left is emptied.
 
 Applying a batch twice, or batches in any order, gives the same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,8 +48,15 @@ def write_partitions(df: DataFrame, path: str, part_col: str, cluster: bool = Fa
      .partitionBy(part_col).parquet(path))
 
 
+def distinct_values(df: DataFrame, column: str) -> list:
+    """The few values of a partition column, without NULL.  Compared with them, rather than joined, a stored
+    table is read only in these partitions."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
 def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-                 version: str, part_col: str, stable_partitions: bool = False) -> None:
+                 version: str, part_col: str, stable_partitions: bool = False,
+                 before: Callable[[DataFrame], None] | None = None) -> None:
     """Merge ``batch`` into the table at ``path`` keeping, per key, the row
     with the greatest ``version``.  ``batch`` must carry ``part_col``.
 
@@ -55,23 +65,27 @@ def merge_latest(spark: SparkSession, path: str, batch: DataFrame, keys: list[st
     value changed between versions still leaves its old partition.  When the
     feed guarantees that a key never changes partition (a sale line never
     changes its sale month), ``stable_partitions`` skips that lookup and the
-    merge reads only the partitions the batch writes to."""
-    incoming = _latest(batch.withColumn("_src", F.lit(1)), keys, version)
+    merge reads only the partitions the batch writes to.
+
+    ``before`` is called before anything is written, with the batch's latest
+    rows and the stored versions of their keys."""
+    cols = batch.columns
+    incoming = cut_lineage(_latest(batch.withColumn("_src", F.lit(1)), keys, version))
     if not path_exists(spark, path):
-        write_partitions(cut_lineage(incoming), path, part_col)
+        if before:
+            before(incoming)
+        write_partitions(incoming, path, part_col)
         return
-    stored = spark.read.parquet(path)
-    cols = batch.columns
-    touched = incoming.select(part_col)
-    if not stable_partitions:
-        moved = (stored.select(*keys, part_col).join(incoming.select(*keys), keys, "left_semi")
-                 .select(part_col))
-        touched = touched.union(moved)
-    touched = touched.distinct()
-    old = stored.join(touched, part_col, "left_semi").select(*cols).withColumn("_src", F.lit(0))
-    merged = cut_lineage(_latest(old.unionByName(incoming.select(*cols).withColumn("_src", F.lit(1))), keys, version))
+    stored = spark.read.parquet(path).select(*cols)
+    replaced = stored.join(incoming.select(*keys), keys, "left_semi").select(*cols)
+    if before:
+        before(incoming.unionByName(replaced))
     # One value per partition folder, such as a month.
-    replace_partitions(spark, merged, path, part_col, {str(r[0]) for r in touched.collect()})
+    touched = distinct_values(incoming if stable_partitions else
+                              incoming.select(part_col).union(replaced.select(part_col)), part_col)
+    old = stored.where(F.col(part_col).isin(touched)).withColumn("_src", F.lit(0))
+    merged = cut_lineage(_latest(old.unionByName(incoming.withColumn("_src", F.lit(1))), keys, version))
+    replace_partitions(spark, merged, path, part_col, {str(value) for value in touched})
 
 
 def read_curated(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -33,7 +33,7 @@ from shopflow.operators import kpis as K
 from shopflow.operators import measures as M
 from shopflow.plans.curation import merge_returns_batch, merge_sales_batch
 from shopflow.session import cut_lineage
-from shopflow.sources.curated import path_exists, write_partitions
+from shopflow.sources.curated import distinct_values, path_exists, write_partitions
 
 SALES_KPI_INPUT = ("order_id bigint, customer_id bigint, sale_ts timestamp_ntz, quantity int, "
                    "net_amount decimal(14,4)")
@@ -95,17 +95,13 @@ def stream_late_sales(feed: DataFrame, table: str, checkpoint: str, late_hours:
     return late.select("order_id", "line_no", "loaded_at", "sale_ts", "store_id", delay.alias("delay_hours"))
 
 
-def _note_touched_days(batch: DataFrame, stored_path: str, keys: list[str], ts_col: str, noted: str) -> None:
-    """Note the days (``d``) of the batch rows and of stored versions of the batch keys.
+def _note_touched_days(rows: DataFrame, ts_col: str, noted: str) -> None:
+    """Note the days (``d``) of ``rows``: those that are about to be merged, and the stored versions of their keys.
 
     This comes before anything is merged: afterwards, the stored versions may
     already be the new ones, and only the note names the days of the old ones."""
-    spark = batch.sparkSession
-    days = batch.select(F.to_date(ts_col).alias("d"))
-    if path_exists(spark, stored_path):
-        days = days.union(spark.read.parquet(stored_path).join(batch.select(*keys), keys, "left_semi")
-                          .select(F.to_date(ts_col).alias("d")))
-    days.where(F.col("d").isNotNull()).distinct().coalesce(1).write.mode("append").parquet(noted)
+    days = rows.select(F.to_date(ts_col).alias("d")).where(F.col("d").isNotNull())
+    days.distinct().coalesce(1).write.mode("append").parquet(noted)
 
 
 def _months(days: DataFrame, name: str) -> DataFrame:
@@ -116,8 +112,9 @@ def _rows_of_periods(spark: SparkSession, table: str, days: DataFrame, month_col
                      ts_col: str | None = None) -> DataFrame:
     """Stored rows of the months that ``days`` fall in, or with ``ts_col`` of these days alone; other month
     partitions are pruned."""
-    rows = spark.read.parquet(table).join(_months(days, month_col), month_col, "left_semi")
-    return rows.join(days, F.to_date(ts_col) == F.col("d"), "left_semi") if ts_col else rows
+    rows = spark.read.parquet(table).where(F.col(month_col).isin(distinct_values(_months(days, month_col), month_col)))
+    # A row per day of the calendar at most, so the days are sent to the rows.
+    return rows.join(F.broadcast(days), F.to_date(ts_col) == F.col("d"), "left_semi") if ts_col else rows
 
 
 def _replace_periods(result: DataFrame, periods: DataFrame, path: str, period: str) -> None:
@@ -147,28 +144,23 @@ def refresh_noted_days(spark: SparkSession, notes: list[str], refresh: Refresh)
         spark.createDataFrame([], days.schema).write.mode("overwrite").parquet(path)
 
 
-def _updater(table: str, keys: list[str], ts_col: str, merge: Callable[[SparkSession, str, DataFrame], None],
-             noted: str, refresh: Refresh | None) -> Callable[[DataFrame, int], None]:
+def _updater(table: str, ts_col: str, merge: Callable[..., None], noted: str,
+             refresh: Refresh | None) -> Callable[[DataFrame, int], None]:
     """foreachBatch step: merge the batch into ``table``, then refresh the results of every day it touched.
     Without ``refresh`` these days stay noted, for a later ``refresh_noted_days``."""
     def process(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _note_touched_days(batch, table, keys, ts_col, noted)
-            merge(batch.sparkSession, table, batch)
-        finally:
-            batch.unpersist()
+        merge(batch.sparkSession, table, batch, before=lambda rows: _note_touched_days(rows, ts_col, noted))
         if refresh:
             refresh_noted_days(batch.sparkSession, [noted], refresh)
     return process
 
 
 def sales_updater(table: str, noted: str, refresh: Refresh | None = None) -> Callable[[DataFrame, int], None]:
-    return _updater(table, ["order_id", "line_no"], "sale_ts", merge_sales_batch, noted, refresh)
+    return _updater(table, "sale_ts", merge_sales_batch, noted, refresh)
 
 
 def returns_updater(table: str, noted: str, refresh: Refresh | None = None) -> Callable[[DataFrame, int], None]:
-    return _updater(table, ["return_id"], "return_ts", merge_returns_batch, noted, refresh)
+    return _updater(table, "return_ts", merge_returns_batch, noted, refresh)
 
 
 def store_daily_revenue_updater(sales_table: str, result: str) -> Callable[[DataFrame, int], None]:

@@ -6,6 +6,7 @@ and twice."""
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -247,3 +248,31 @@ def test_days_touched_by_both_feeds_are_recomputed_once(spark, feeds, monkeypatc
     kpis = streams.incremental_report(spark, root, sales_source=sdir, returns_source=rdir, out=out).toPandas()
     want = K.daily_kpis(C.current_sales(spark.read.parquet(sdir)), returns).toPandas()
     assert_same_rows(kpis, want, list(want.columns))
+
+
+def test_a_late_row_reads_only_the_months_it_touches(spark, scratch_dir, monkeypatch):
+    from shopflow.sources import curated
+    from shopflow.streaming import feeds as FD
+
+    table = os.path.join(scratch_dir, "t")
+    schema = "k long, v long, ts timestamp_ntz, m date"
+
+    def rows(*of):
+        return spark.createDataFrame(
+            [(k, v, dt.datetime(2024, month, 5), dt.date(2024, month, 1)) for k, v, month in of], schema)
+
+    def months_read(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return set(re.findall(r"\d{4}-\d\d(?=-01)", " ".join(re.findall(r"PartitionFilters: \[([^]]*)\]", plan))))
+
+    merged, seen, latest = [], [], curated._latest
+    curated.merge_latest(spark, table, rows((1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4)), ["k"], "v", "m")
+    monkeypatch.setattr(curated, "_latest", lambda df, *args: merged.append(df) or latest(df, *args))
+    curated.merge_latest(spark, table, rows((1, 2, 2), (1, 3, 3)), ["k"], "v", "m",
+                         before=lambda changed: seen.extend((r.k, r.v) for r in changed.collect()))
+    assert [months_read(df) for df in merged] == [set(), {"2024-01", "2024-03"}] and sorted(seen) == [(1, 1), (1, 3)]
+    assert sorted((r.k, r.v, r.m.month) for r in spark.read.parquet(table).collect()) == [
+        (1, 3, 3), (2, 1, 2), (3, 1, 3), (4, 1, 4)]
+    days = spark.createDataFrame([(dt.date(2024, 2, 5),), (dt.date(2024, 2, 6),)], "d date")
+    again = FD._rows_of_periods(spark, table, days, "m", "ts")
+    assert months_read(again) == {"2024-02"} and [r.k for r in again.collect()] == [2]
