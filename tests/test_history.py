@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -41,6 +42,19 @@ def test_changes_replay_to_each_snapshot(spark):
         assert state == copy
 
 
+def test_changes_shuffle_the_records_once(spark):
+    rows = [("a", 1, 1, "x"), ("a", 2, 1, "y"), ("a", 3, None, "x"), ("a", 4, 2, None), ("b", 1, 2, None),
+            ("b", 1, 2, None), ("c", 1, 1, "y"), ("c", 2, 2, ""), ("d", 1, None, "x")]
+    records = spark.createDataFrame(rows, "run_id string, record_no long, k int, text string")
+    changes = snapshot_changes(records, ["k"])
+    assert sorted((c.run_id, c.k, c.change, c.text) for c in changes.collect() if c.change != "deleted") == [
+        ("a", 1, "inserted", "y"), ("a", 2, "inserted", None), ("c", 1, "inserted", "y"), ("c", 2, "updated", "")]
+    assert [(c.run_id, c.k, c.text) for c in changes.where("change = 'deleted'").collect()] == [("b", 1, None)]
+    assert snapshot_changes(records.where("k is null"), ["k"]).count() == 0
+    plan = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*\bk#", plan)) == 1, plan
+
+
 def test_change_feed_gives_the_keys_of_every_snapshot(spark, odd_dir):
     feed = {}
     for r in snapshot_change_feed(spark, odd_dir).orderBy("run_id").collect():
